@@ -21,6 +21,8 @@ from tollway.plans import tolling as P
 from tollway.plans import accounts_upsert as U
 from tollway.session import run_folder
 from tollway.sources import feed as FD
+from tollway.streaming import feed as FS
+from tollway.streaming import runs as RUN
 from tollway.sources.tables import read_car_reports, read_report_feed, read_toll_history, table_path
 
 
@@ -215,3 +217,87 @@ def report_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "report_feed_ingest")
     FD.write_feed_ingest(read_report_feed(spark, table_path(data_dir, "report_feed")), out)
     return spark.read.parquet(f"{out}/good")
+
+
+# Streams ------------------------------------------------------------------
+#
+# Each stream job reads car_reports as a stream in stored order, runs until
+# the available input is consumed, closes the windows still open at the end
+# of input, and returns everything the stream emitted.
+
+def _stream_work(spark: SparkSession, name: str) -> str:
+    return run_folder(spark, f"stream-{name}")
+
+
+def _windowed_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    work = _stream_work(spark, name)
+    RUN.admit(spark, table_path(data_dir, "car_reports"), work)
+    RUN.end_of_input(spark, work)
+    return RUN.run_windowed(spark, work, name).drop("batch")
+
+
+def _horizon_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    work = _stream_work(spark, name)
+    history = _history(spark, data_dir) if name in ("daily_expenditures", "lines") else None
+    RUN.admit(spark, table_path(data_dir, "car_reports"), work, history=history, with_horizon=True)
+    RUN.end_of_input(spark, work, with_horizon=True, history=history)
+    return RUN.horizon_stage(work).read(spark, name)
+
+
+def stream_vehicle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _windowed_stream(spark, data_dir, "vehicle_counts")
+
+
+def stream_latest_average_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _windowed_stream(spark, data_dir, "latest_average_velocity")
+
+
+def stream_stopped_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _windowed_stream(spark, data_dir, "stopped_vehicles")
+
+
+def stream_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _windowed_stream(spark, data_dir, "accidents")
+
+
+def stream_accident_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _windowed_stream(spark, data_dir, "accident_zones")
+
+
+def stream_segment_tolls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _horizon_stream(spark, data_dir, "segment_tolls")
+
+
+def stream_accident_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _horizon_stream(spark, data_dir, "accident_notifications")
+
+
+def stream_toll_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _horizon_stream(spark, data_dir, "toll_notifications")
+
+
+def stream_toll_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _horizon_stream(spark, data_dir, "toll_assessments")
+
+
+def stream_account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _horizon_stream(spark, data_dir, "account_balances")
+
+
+def stream_daily_expenditures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expenditure answers from the stream-static join over admitted requests."""
+    work = _stream_work(spark, "daily_expenditures")
+    RUN.admit(spark, table_path(data_dir, "car_reports"), work)
+    RUN.end_of_input(spark, work)
+    return RUN.run_expenditure_answers(spark, work, _history(spark, data_dir)).drop("batch")
+
+
+def tolling_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job as a stream; returns the text lines appended to its output folder."""
+    return _horizon_stream(spark, data_dir, "lines")
+
+
+def stream_report_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = _stream_work(spark, "report_feed_ingest")
+    FS.run_feed_stream(spark, table_path(data_dir, "report_feed"), work)
+    return FS.feed_good_rows(spark, work)

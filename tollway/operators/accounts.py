@@ -18,28 +18,37 @@ from tollway.operators.tolls import SEGMENT_TOLLS_CTE
 HISTORY_KEY = ["vid", "day", "xway"]
 
 
-def account_balances(requests: DataFrame, charges: DataFrame) -> DataFrame:
+def account_balances(requests: DataFrame, charges: DataFrame, opening: DataFrame | None = None) -> DataFrame:
     """Answer balance requests: ``time, vid, qid, result_time, balance``.
 
     ``balance`` sums the vehicle's charges with time at or before the
     request; ``result_time`` is the latest such charge's time, or -1 with
-    balance 0 when there is none.
+    balance 0 when there is none.  ``opening`` (``vid, balance,
+    result_time``) optionally holds each vehicle's account before the
+    earliest charge and request given, for answering in increments.
     """
     c = charges.select(
         "vid", "time", F.col("amount").cast("long").alias("amount"),
-        F.lit(0).alias("kind"), F.lit(None).cast("long").alias("qid"),
+        F.col("time").alias("charge_time"), F.lit(0).alias("kind"), F.lit(None).cast("long").alias("qid"),
     )
     r = requests.select(
         "vid", "time", F.lit(None).cast("long").alias("amount"),
-        F.lit(1).alias("kind"), "qid",
+        F.lit(None).cast("int").alias("charge_time"), F.lit(1).alias("kind"), "qid",
     )
-    w = Window.partitionBy("vid").orderBy("time", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    events = c.unionByName(r)
+    if opening is not None:
+        events = events.unionByName(opening.select(
+            "vid", F.lit(None).cast("int").alias("time"), F.col("balance").cast("long").alias("amount"),
+            F.when(F.col("result_time") >= 0, F.col("result_time")).alias("charge_time"),
+            F.lit(-1).alias("kind"), F.lit(None).cast("long").alias("qid"),
+        ))
+    w = (Window.partitionBy("vid").orderBy(F.col("time").asc_nulls_first(), "kind")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (
-        c.unionByName(r)
-        .select(
+        events.select(
             "vid", "time", "kind", "qid",
             F.sum("amount").over(w).alias("balance"),
-            F.max(F.when(F.col("kind") == 0, F.col("time"))).over(w).alias("result_time"),
+            F.max("charge_time").over(w).alias("result_time"),
         )
         .where(F.col("kind") == 1)
         .select(
@@ -79,7 +88,11 @@ def daily_expenditures(requests: DataFrame, history: DataFrame) -> DataFrame:
     """
     keys = requests.select(*HISTORY_KEY).dropDuplicates()
     asked = history.join(keys, on=HISTORY_KEY, how="left_semi")
-    totals = daily_toll_totals(asked)
+    return answer_expenditures(requests, daily_toll_totals(asked))
+
+
+def answer_expenditures(requests: DataFrame, totals: DataFrame) -> DataFrame:
+    """Look requests up in pre-computed daily totals (``vid, day, xway, total``)."""
     return requests.join(totals, on=HISTORY_KEY, how="left").select(
         "time", "vid", "xway", "qid", "day", F.coalesce("total", F.lit(0).cast("long")).alias("expenditure")
     )

@@ -48,18 +48,23 @@ def approx_distinct_vehicles(valid_rows: DataFrame, rsd: float = 0.01) -> DataFr
     )
 
 
-def late_rows(reports: DataFrame, threshold: int, chunk_rows: int = LATE_SCAN_CHUNK_ROWS) -> DataFrame:
-    """Flag rows whose time is more than ``threshold`` below every earlier stored row's maximum.
+def flag_late(rows: DataFrame, threshold: int, initial_max: int | None = None,
+              chunk_rows: int = LATE_SCAN_CHUNK_ROWS) -> DataFrame:
+    """Flag rows whose time is more than ``threshold`` below the newest earlier row.
+
+    ``rows`` carries its stored order in ``src_file`` and ``src_row``.  A row
+    is late when ``time < max(time of all rows stored before it) - threshold``;
+    ``initial_max`` is the newest time of rows stored before all of ``rows``
+    (for example earlier micro-batches of a stream).
 
-    ``late`` is true when ``time < max(time of all rows stored before) - threshold``.
     The running maximum over the stored order is a prefix scan, computed in
     parallel: rows are cut into chunks of ``chunk_rows`` consecutive rows;
     each chunk's maximum is taken, a prefix maximum over the chunk maxima
-    (one row per chunk, so the table stays small at any scale) gives what
-    precedes each chunk, and a running maximum inside each chunk finishes the
-    scan.  Returns the input columns plus ``src_file``, ``src_row`` and ``late``.
+    (one row per chunk, so that table stays small at any scale) gives what
+    precedes each chunk, and a running maximum inside each chunk finishes
+    the scan.  Returns the input columns plus ``late``.
     """
-    rows = with_stored_order(reports).withColumn("chunk", F.floor(F.col("src_row") / F.lit(chunk_rows)))
+    rows = rows.withColumn("chunk", F.floor(F.col("src_row") / F.lit(chunk_rows)))
     chunk_max = rows.groupBy("src_file", "chunk").agg(F.max("time").alias("chunk_max"))
     before_chunk = chunk_max.select(
         "src_file", "chunk",
@@ -68,7 +73,8 @@ def late_rows(reports: DataFrame, threshold: int, chunk_rows: int = LATE_SCAN_CH
         ).alias("before_chunk"),
     )
     in_chunk = Window.partitionBy("src_file", "chunk").orderBy("src_row").rowsBetween(Window.unboundedPreceding, -1)
-    prior = F.greatest(F.col("before_chunk"), F.max("time").over(in_chunk))
+    start = F.lit(initial_max).cast("int")
+    prior = F.greatest(start, F.col("before_chunk"), F.max("time").over(in_chunk))
     return (
         rows.join(before_chunk, on=["src_file", "chunk"], how="inner")
         .withColumn("late", F.coalesce(F.col("time") < prior - F.lit(threshold), F.lit(False)))
@@ -76,6 +82,14 @@ def late_rows(reports: DataFrame, threshold: int, chunk_rows: int = LATE_SCAN_CH
     )
 
 
+def late_rows(reports: DataFrame, threshold: int, chunk_rows: int = LATE_SCAN_CHUNK_ROWS) -> DataFrame:
+    """:func:`flag_late` over a Parquet table in its stored order.
+
+    Returns the input columns plus ``src_file``, ``src_row`` and ``late``.
+    """
+    return flag_late(with_stored_order(reports), threshold, chunk_rows=chunk_rows)
+
+
 def _invalid_report() -> Column:
     return (F.col("type") == S.POSITION_REPORT) & ~is_valid_report()
 

@@ -15,7 +15,9 @@ so each hour is computed with that much earlier context.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollway import schema as S
@@ -34,17 +36,38 @@ def snapshot_path(out: str, hour: int) -> str:
     return f"{out}/hour={hour}"
 
 
-def merge_hour(reports: DataFrame, accounts: DataFrame | None, hour: int) -> DataFrame:
-    """The accounts table after merging hour ``hour`` into ``accounts``.
+@dataclass
+class AccountStep:
+    """What advancing the accounts over one time range produced."""
+
+    job: Tolling               # the tolling plan over the range and its context
+    quotes: DataFrame          # quotes of the range's reports
+    notifications: DataFrame   # notification rows of the range (full context)
+    charges: DataFrame         # charge rows of the range (full context)
+    accounts: DataFrame        # the accounts table after the range
+
 
-    ``accounts`` is the table after the previous hour (``None`` before the
-    first).  Each known vehicle enters the hour with one *carry* row that
-    stands for its last notification: it is the previous row for the first
-    report of the hour and the previous notification for the first charge.
+def advance_accounts(valid: DataFrame, accounts: DataFrame | None, start: int | None, end: int,
+                     lag_minutes: int = 1) -> AccountStep:
+    """Advance the per-vehicle accounts over the reports with ``start <= time < end``.
+
+    ``valid`` must hold the valid reports of the range and of the
+    :data:`CONTEXT_SECONDS` before it; ``accounts`` is the table as of
+    ``start`` (``None`` at the very beginning, and then ``start`` may be
+    ``None`` too).  Each known vehicle enters the range with one *carry*
+    row standing for its last notification: it is the previous row for the
+    first report of the range and the previous notification for its first
+    charge.
     """
-    start, end = hour * HOUR, (hour + 1) * HOUR
-    context = reports.where((F.col("time") >= start - CONTEXT_SECONDS) & (F.col("time") < end))
-    quotes = Tolling(context).quotes.where(F.col("time") >= start).withColumn("carry", F.lit(False))
+    context = valid.where(F.col("time") < end)
+    if start is not None:
+        context = context.where(F.col("time") >= start - CONTEXT_SECONDS)
+    job = Tolling(context, lag_minutes=lag_minutes)
+    quotes = job.quotes
+    if start is not None:
+        quotes = quotes.where(F.col("time") >= start)
+    quotes = quotes.withColumn("carry", F.lit(False))
+    timeline = quotes
     if accounts is not None:
         carry = accounts.select(
             F.col("last_time").alias("time"), "vid",
@@ -53,19 +76,20 @@ def merge_hour(reports: DataFrame, accounts: DataFrame | None, hour: int) -> Dat
             F.col("last_seg").alias("seg"), F.lit(None).cast("double").alias("lav"),
             F.col("pending_toll").alias("toll"), F.lit(True).alias("carry"),
         )
-        quotes = quotes.unionByName(carry)
-    notifications = T.notification_rows(quotes)
+        timeline = quotes.unionByName(carry)
+    notifications = T.notification_rows(timeline)
     charges = T.charge_rows(notifications)
+    notifications = notifications.where(~F.col("carry"))
 
-    hour_charges = charges.groupBy("vid").agg(
+    range_charges = charges.groupBy("vid").agg(
         F.sum("amount").alias("h_charged"), F.max("time").alias("h_result_time")
     )
     last = F.max(F.struct(*T.NOTIFICATION_ORDER, "toll"))
-    hour_state = notifications.where(~F.col("carry")).groupBy("vid").agg(
+    range_state = notifications.groupBy("vid").agg(
         last.getField("seg").alias("h_last_seg"), last.getField("toll").alias("h_pending_toll"),
     )
-    hour_times = quotes.where(~F.col("carry")).groupBy("vid").agg(F.max("time").alias("h_last_time"))
-    delta = hour_times.join(hour_state, "vid", "left").join(hour_charges, "vid", "left")
+    range_times = quotes.groupBy("vid").agg(F.max("time").alias("h_last_time"))
+    delta = range_times.join(range_state, "vid", "left").join(range_charges, "vid", "left")
 
     if accounts is None:
         merged = delta.select(
@@ -85,7 +109,12 @@ def merge_hour(reports: DataFrame, accounts: DataFrame | None, hour: int) -> Dat
             F.coalesce("h_last_seg", "last_seg").alias("last_seg"),
             F.coalesce("h_pending_toll", "pending_toll").alias("pending_toll"),
         )
-    return merged.select(*ACCOUNT_COLUMNS)
+    return AccountStep(job, quotes, notifications, charges, merged.select(*ACCOUNT_COLUMNS))
+
+
+def merge_hour(valid: DataFrame, accounts: DataFrame | None, hour: int) -> DataFrame:
+    """The accounts table after merging hour ``hour`` of valid reports into ``accounts``."""
+    return advance_accounts(valid, accounts, hour * HOUR, (hour + 1) * HOUR).accounts
 
 
 def hours_present(valid: DataFrame) -> list[int]:
