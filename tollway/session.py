@@ -16,10 +16,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     they survive the loss of any executor.  Raises if the session names none:
     a machine-local folder would not be visible to every executor.
     """
+    sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    if not root:
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder shared by the cluster")
-    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
