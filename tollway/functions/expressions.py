@@ -23,14 +23,15 @@ def minute_of(col: Column | str = "time") -> Column:
     return floor_div(col, S.MINUTE)
 
 
-def is_valid_report() -> Column:
-    """True for a usable position report, false (never null) otherwise.
+def valid_report_condition() -> Column:
+    """Filter condition for a usable position report (null counts as false in ``where``).
 
     A valid report has type 0, no null among the seven fields the rules read,
-    and every position field inside its range.
+    and every position field inside its range.  Written as plain comparisons
+    so that the whole condition is pushed into the Parquet scan.
     """
     c = F.col
-    cond = (
+    return (
         (c("type") == S.POSITION_REPORT)
         & c("time").isNotNull()
         & c("vid").isNotNull()
@@ -40,7 +41,11 @@ def is_valid_report() -> Column:
         & c("dir").between(*S.DIR_RANGE)
         & c("seg").between(*S.SEG_RANGE)
     )
-    return F.coalesce(cond, F.lit(False))
+
+
+def is_valid_report() -> Column:
+    """True for a usable position report, false (never null) otherwise."""
+    return F.coalesce(valid_report_condition(), F.lit(False))
 
 
 def congestion_toll(nov: Column | str = "nov", lav: Column | str = "lav") -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollway import schema as S
-from tollway.functions.expressions import is_valid_report
+from tollway.functions.expressions import is_valid_report, valid_report_condition
 
 # DuckDB form of the valid-report selection, shared by the reference SQL of
 # every query that reads valid reports.
@@ -30,7 +30,7 @@ def valid_reports(reports: DataFrame) -> DataFrame:
     The filter runs before the de-duplication so that it is pushed into the
     Parquet scan and invalid rows never reach the shuffle.
     """
-    return reports.where(is_valid_report()).dropDuplicates()
+    return reports.where(valid_report_condition()).dropDuplicates()
 
 
 def position_reports(reports: DataFrame) -> DataFrame:
