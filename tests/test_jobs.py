@@ -102,6 +102,7 @@ def test_batch_plans_stay_in_the_jvm(spark):
 
 
 def test_filters_and_columns_reach_the_scan(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     df = jobs.expenditure_requests(spark, data("sf0.001"))
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(type), EqualTo(type,3)]" in plan
