@@ -38,6 +38,11 @@ def _job(spark: SparkSession, data_dir: str) -> P.Tolling:
     return P.Tolling(_reports(spark, data_dir), _history(spark, data_dir))
 
 
+def _staged_job(spark: SparkSession, data_dir: str) -> P.Tolling:
+    """The whole job, with its shared intermediate tables written once."""
+    return P.Tolling(_reports(spark, data_dir), _history(spark, data_dir), work=run_folder(spark, "tolling-work"))
+
+
 # Selections -------------------------------------------------------------
 
 def position_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +177,7 @@ def vehicle_account_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 # Whole job and its lines -------------------------------------------------
 
 def result_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _job(spark, data_dir).result_lines()
+    return _staged_job(spark, data_dir).result_lines()
 
 
 def tolling_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,13 +192,13 @@ def tolling_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def result_sink_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the lines twice into one folder (the second replaces the first); read back."""
     out = run_folder(spark, "result_lines")
-    lines = _job(spark, data_dir).result_lines()
+    lines = _staged_job(spark, data_dir).result_lines()
     P.write_lines(lines, out)
     return P.write_and_read_back(spark, lines, out)
 
 
 def response_time_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.response_times(_job(spark, data_dir).result_lines())
+    return P.response_times(_staged_job(spark, data_dir).result_lines())
 
 
 # Data quality and dashboards --------------------------------------------

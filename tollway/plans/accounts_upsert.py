@@ -48,7 +48,7 @@ class AccountStep:
 
 
 def advance_accounts(valid: DataFrame, accounts: DataFrame | None, start: int | None, end: int,
-                     lag_minutes: int = 1) -> AccountStep:
+                     lag_minutes: int = 1, work: str | None = None) -> AccountStep:
     """Advance the per-vehicle accounts over the reports with ``start <= time < end``.
 
     ``valid`` must hold the valid reports of the range and of the
@@ -57,12 +57,13 @@ def advance_accounts(valid: DataFrame, accounts: DataFrame | None, start: int |
     ``None`` too).  Each known vehicle enters the range with one *carry*
     row standing for its last notification: it is the previous row for the
     first report of the range and the previous notification for its first
-    charge.
+    charge.  With a ``work`` folder the shared intermediate tables are
+    written there once (see :class:`~tollway.plans.tolling.Tolling`).
     """
     context = valid.where(F.col("time") < end)
     if start is not None:
         context = context.where(F.col("time") >= start - CONTEXT_SECONDS)
-    job = Tolling(context, lag_minutes=lag_minutes)
+    job = Tolling(context, lag_minutes=lag_minutes, work=work)
     quotes = job.quotes
     if start is not None:
         quotes = quotes.where(F.col("time") >= start)
@@ -77,7 +78,7 @@ def advance_accounts(valid: DataFrame, accounts: DataFrame | None, start: int |
             F.col("pending_toll").alias("toll"), F.lit(True).alias("carry"),
         )
         timeline = quotes.unionByName(carry)
-    notifications = T.notification_rows(timeline)
+    notifications = job.stage_table(T.notification_rows(timeline), "range_notification_rows")
     charges = T.charge_rows(notifications)
     notifications = notifications.where(~F.col("carry"))
 

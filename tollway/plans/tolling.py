@@ -22,6 +22,7 @@ from tollway.operators import accounts as C
 from tollway.operators import reports as R
 from tollway.operators import segments as G
 from tollway.operators import tolls as T
+from tollway.session import run_folder
 from tollway.sources.sinks import read_lines, write_lines
 from tollway.sources.tables import read_car_reports, read_toll_history
 
@@ -33,15 +34,31 @@ class Tolling:
     ``lag_minutes`` is how many minutes after the minute that produced them
     statistics and accidents take effect (1: the previous minute's tolls and
     accidents apply).
+
+    With a ``work`` folder (on storage every executor sees), the two results
+    that many outputs share are written once as tables and read back: the
+    de-duplicated valid reports and the per-vehicle notification rows.  Each
+    output then starts from those tables instead of recomputing their
+    shuffles, and the written tables cut the lineage, so a lost executor
+    costs only its own tasks.
     """
 
     reports: DataFrame
     history: DataFrame | None = None
     lag_minutes: int = 1
+    work: str | None = None
+
+    def stage_table(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as a table in the work folder and read it back (no-op without one)."""
+        if self.work is None:
+            return df
+        path = f"{self.work}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.parquet(path)
 
     @cached_property
     def valid(self) -> DataFrame:
-        return R.valid_reports(self.reports)
+        return self.stage_table(R.valid_reports(self.reports), "valid_reports")
 
     @cached_property
     def congestion(self) -> DataFrame:
@@ -77,7 +94,9 @@ class Tolling:
 
     @cached_property
     def notifications(self) -> DataFrame:
-        return T.toll_notifications(self.quotes)
+        if self.work is None:
+            return T.toll_notifications(self.quotes)
+        return self.notification_rows.select("vid", "time", "xway", "dir", "seg", "lane", "lav", "toll")
 
     @cached_property
     def charges(self) -> DataFrame:
@@ -142,10 +161,17 @@ def result_lines(
 
 
 def run_tolling_job(
-    spark: SparkSession, reports_path: str, history_path: str, output_path: str, single_file: bool = False
+    spark: SparkSession, reports_path: str, history_path: str, output_path: str,
+    work_dir: str | None = None, single_file: bool = False,
 ) -> None:
-    """Read both inputs, compute every output and write the lines, replacing ``output_path``."""
-    job = Tolling(read_car_reports(spark, reports_path), read_toll_history(spark, history_path))
+    """Read both inputs, compute every output and write the lines, replacing ``output_path``.
+
+    ``work_dir`` holds the job's intermediate tables; by default a fresh
+    folder below the session's checkpoint folder.
+    """
+    if work_dir is None:
+        work_dir = run_folder(spark, "tolling-job-work")
+    job = Tolling(read_car_reports(spark, reports_path), read_toll_history(spark, history_path), work=work_dir)
     write_lines(job.result_lines(), output_path, single_file=single_file)
 
 
@@ -184,10 +210,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--reports", required=True, help="car_reports Parquet table")
     parser.add_argument("--history", required=True, help="toll_history Parquet table")
     parser.add_argument("--output", required=True, help="text output folder (replaced)")
+    parser.add_argument("--work", help="folder for intermediate tables (default: below spark.checkpoint.dir)")
     parser.add_argument("--single-file", action="store_true", help="write one output file")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("tolling-job").getOrCreate()
-    run_tolling_job(spark, args.reports, args.history, args.output, args.single_file)
+    run_tolling_job(spark, args.reports, args.history, args.output, args.work, args.single_file)
 
 
 if __name__ == "__main__":

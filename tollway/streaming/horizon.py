@@ -107,7 +107,7 @@ class HorizonStage:
         accounts = (spark.read.parquet(f"{self.out}/_accounts/batch={state_batch}")
                     if state_batch is not None else None)
         valid = R.valid_reports(staged)
-        step = advance_accounts(valid, accounts, prev_h, h)
+        step = advance_accounts(valid, accounts, prev_h, h, work=f"{self.out}/_work/batch={batch_id}")
 
         def in_span(col: str, df: DataFrame, end_inclusive: bool = False) -> DataFrame:
             c = F.col(col)
