@@ -79,7 +79,7 @@ def advance_accounts(valid: DataFrame, accounts: DataFrame | None, start: int |
         )
         timeline = quotes.unionByName(carry)
     notifications = job.stage_table(T.notification_rows(timeline), "range_notification_rows")
-    charges = T.charge_rows(notifications)
+    charges = job.stage_table(T.charge_rows(notifications), "range_charges")
     notifications = notifications.where(~F.col("carry"))
 
     range_charges = charges.groupBy("vid").agg(

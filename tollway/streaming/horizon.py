@@ -132,13 +132,15 @@ class HorizonStage:
         if self.totals_path is not None:
             totals = spark.read.parquet(self.totals_path)
             outputs["daily_expenditures"] = C.answer_expenditures(R.expenditure_requests(span), totals)
-            outputs["lines"] = result_lines(notifications, alerts, balances, outputs["daily_expenditures"])
         for name, df in outputs.items():
-            if name == "lines":
-                df.select(F.col("line").alias("value")).write.mode("overwrite").text(
-                    f"{self.out}/lines/batch={batch_id}")
-            else:
-                df.write.mode("overwrite").parquet(f"{self.out}/{name}/batch={batch_id}")
+            df.write.mode("overwrite").parquet(f"{self.out}/{name}/batch={batch_id}")
+        if self.totals_path is not None:
+            # The lines are formatted from the outputs just written, not recomputed.
+            written = {name: spark.read.parquet(f"{self.out}/{name}/batch={batch_id}") for name in outputs}
+            lines = result_lines(written["toll_notifications"], written["accident_notifications"],
+                                 written["account_balances"], written["daily_expenditures"])
+            lines.select(F.col("line").alias("value")).write.mode("overwrite").text(
+                f"{self.out}/lines/batch={batch_id}")
         step.accounts.write.mode("overwrite").parquet(f"{self.out}/_accounts/batch={batch_id}")
         self._commit(spark, batch_id, prev_h, h, batch_id)
         return True
