@@ -162,3 +162,21 @@ def test_requests_keep_unknown_vehicles_and_drop_other_types(spark):
     assert R.expenditure_requests(df).count() == 0
     classified = {r["type"]: r["disposition"] for r in R.classify_records(df).collect()}
     assert classified == {2: "clean", 4: "dropped", 9: "junk_type"}
+
+
+def test_bucket_width_does_not_change_vehicle_results(spark):
+    import os
+
+    from tests.conftest import data
+    from tollway.sources.tables import read_car_reports
+
+    job = Tolling(read_car_reports(spark, os.path.join(data("sf0.001"), "car_reports.parquet")))
+    quotes = job.quotes
+    results = []
+    for width in (30, 600, 1 << 20):
+        notes = T.notification_rows(quotes, bucket_seconds=width)
+        charges = T.charge_rows(notes, bucket_seconds=width)
+        results.append((bag(notes.collect()), bag(charges.collect()),
+                        bag(T.running_balances(charges, bucket_seconds=width).collect())))
+    assert results[0] == results[1] == results[2]
+    assert sum(results[0][1].values()) > 0

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tollway.functions.expressions import floor_div
+from tollway.operators import tolls as T
 from tollway.operators.tolls import SEGMENT_TOLLS_CTE
 
 HISTORY_KEY = ["vid", "day", "xway"]
@@ -42,19 +44,31 @@ def account_balances(requests: DataFrame, charges: DataFrame, opening: DataFrame
             F.when(F.col("result_time") >= 0, F.col("result_time")).alias("charge_time"),
             F.lit(-1).alias("kind"), F.lit(None).cast("long").alias("qid"),
         ))
-    w = (Window.partitionBy("vid").orderBy(F.col("time").asc_nulls_first(), "kind")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # Running totals per (vehicle, time bucket), continued from the vehicle's
+    # earlier buckets, so that no vehicle's events sit in a single task.
+    events = events.withColumn(
+        T.BUCKET, F.coalesce(floor_div("time", T.VEHICLE_BUCKET_SECONDS), F.lit(T.LOWEST_BUCKET)))
+    inside = (Window.partitionBy("vid", T.BUCKET).orderBy(F.col("time").asc_nulls_first(), "kind")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    earlier = Window.partitionBy("vid").orderBy(T.BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = events.groupBy("vid", T.BUCKET).agg(
+        F.sum("amount").alias("_sum"), F.max("charge_time").alias("_last"))
+    before = per_bucket.select(
+        "vid", T.BUCKET, F.sum("_sum").over(earlier).alias("_sum_before"),
+        F.max("_last").over(earlier).alias("_last_before"),
+    )
     return (
         events.select(
-            "vid", "time", "kind", "qid",
-            F.sum("amount").over(w).alias("balance"),
-            F.max("charge_time").over(w).alias("result_time"),
+            "vid", "time", "kind", "qid", T.BUCKET,
+            F.sum("amount").over(inside).alias("_sum_inside"),
+            F.max("charge_time").over(inside).alias("_last_inside"),
         )
         .where(F.col("kind") == 1)
+        .join(before, on=["vid", T.BUCKET], how="inner")
         .select(
             "time", "vid", "qid",
-            F.coalesce("result_time", F.lit(-1)).alias("result_time"),
-            F.coalesce("balance", F.lit(0).cast("long")).alias("balance"),
+            F.coalesce(F.greatest("_last_inside", "_last_before"), F.lit(-1)).alias("result_time"),
+            (F.coalesce("_sum_inside", F.lit(0)) + F.coalesce("_sum_before", F.lit(0))).cast("long").alias("balance"),
         )
     )
 

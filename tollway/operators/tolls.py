@@ -1,10 +1,16 @@
 """Segment tolls, toll quotes, notifications, charges and balances.
 
-The per-vehicle rules are analytic windows over each vehicle's reports in
-*notification order*: ``time``, then ``xway, dir, seg, lane, spd`` so that
-ties are broken the same way on every run.  All windows share one
-``partitionBy("vid")`` specification, so Spark sorts each vehicle's rows once
-and chains the windows without another shuffle.
+The per-vehicle rules follow each vehicle's reports in *notification order*:
+``time``, then ``xway, dir, seg, lane, spd`` so that ties are broken the same
+way on every run.
+
+They are analytic windows, but never over a whole vehicle at once: a single
+vehicle id could carry a large share of all rows (a faulty transponder, a
+shared test id), and ``partitionBy("vid")`` would put all of it in one task.
+Rows are cut into time buckets per vehicle; windows run over ``(vid,
+bucket)``, and what a bucket needs from the vehicle's earlier buckets (the
+last row, or running totals) comes from a per-bucket table that is one row per
+vehicle and bucket, joined back on ``(vid, bucket)``.
 """
 
 from __future__ import annotations
@@ -13,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollway import schema as S
-from tollway.functions.expressions import minute_of
+from tollway.functions.expressions import floor_div, minute_of
 from tollway.operators.accidents import ACCIDENT_CHAIN_CTES, zone_minutes
 from tollway.operators.segments import SEGMENT_STATISTICS_CTE
 
@@ -21,11 +27,36 @@ LOC = list(S.LOCATION)
 NOTIFICATION_ORDER = ["time", "xway", "dir", "seg", "lane", "spd"]
 
 
+# Width of the per-vehicle time buckets, in seconds.
+VEHICLE_BUCKET_SECONDS = 600
+BUCKET = "_bucket"
+LOWEST_BUCKET = -(1 << 31)
+
+
 def vehicle_window() -> Window:
-    """Each vehicle's rows in notification order."""
+    """Each vehicle's rows in notification order (whole vehicle; for small inputs)."""
     return Window.partitionBy("vid").orderBy(*NOTIFICATION_ORDER)
 
 
+def _bucketed(df: DataFrame, bucket_seconds: int) -> DataFrame:
+    return df.withColumn(BUCKET, F.coalesce(floor_div("time", bucket_seconds), F.lit(LOWEST_BUCKET)))
+
+
+def _bucket_window() -> Window:
+    return Window.partitionBy("vid", BUCKET).orderBy(*NOTIFICATION_ORDER)
+
+
+def _previous_bucket_last(bucketed: DataFrame, extra: list[str]) -> DataFrame:
+    """Per ``(vid, bucket)``: the last row, in notification order, of the vehicle's previous non-empty bucket.
+
+    The result is a struct ``_prev`` of the order fields and ``extra``; null
+    for a vehicle's first bucket.  The per-bucket maximum is partially
+    aggregated before its shuffle, and the lag runs over one row per bucket.
+    """
+    last = bucketed.groupBy("vid", BUCKET).agg(F.max(F.struct(*NOTIFICATION_ORDER, *extra)).alias("_last"))
+    return last.select("vid", BUCKET, F.lag("_last").over(Window.partitionBy("vid").orderBy(BUCKET)).alias("_prev"))
+
+
 def segment_tolls(congestion: DataFrame, zones: DataFrame) -> DataFrame:
     """Congestion toll per segment and minute, set to 0 inside an accident zone.
 
@@ -102,16 +133,20 @@ def toll_quotes(valid: DataFrame, seg_tolls: DataFrame) -> DataFrame:
 TOLL_QUOTES_SQL = f"WITH {SEGMENT_TOLLS_CTE}\nSELECT * FROM quotes"
 
 
-def notification_rows(quotes: DataFrame) -> DataFrame:
+def notification_rows(quotes: DataFrame, bucket_seconds: int = VEHICLE_BUCKET_SECONDS) -> DataFrame:
     """Quotes that notify: a vehicle's first row and every change of ``seg``.
 
-    Keeps ``spd`` so that later windows can use the full notification order.
+    Keeps every column of ``quotes`` (``spd`` included) so that later steps
+    can use the full notification order.
     """
-    prev_seg = F.lag("seg").over(vehicle_window())
+    b = _bucketed(quotes, bucket_seconds)
+    prev = _previous_bucket_last(b, [])
+    prev_seg = F.coalesce(F.col("_prev_seg"), F.col("_prev.seg"))
     return (
-        quotes.withColumn("prev_seg", prev_seg)
-        .where(F.col("prev_seg").isNull() | (F.col("prev_seg") != F.col("seg")))
-        .drop("prev_seg")
+        b.withColumn("_prev_seg", F.lag("seg").over(_bucket_window()))
+        .join(prev, on=["vid", BUCKET], how="inner")
+        .where(prev_seg.isNull() | (prev_seg != F.col("seg")))
+        .select(*quotes.columns)
     )
 
 
@@ -124,28 +159,35 @@ TOLL_NOTIFICATIONS_SQL = f"""WITH {SEGMENT_TOLLS_CTE}
 SELECT vid, time, xway, dir, seg, lane, lav, toll FROM notifications"""
 
 
-def charge_rows(notifications: DataFrame) -> DataFrame:
+def charge_rows(notifications: DataFrame, bucket_seconds: int = VEHICLE_BUCKET_SECONDS) -> DataFrame:
     """Charges with their full context.
 
     On every notification but a vehicle's first, the toll quoted at the
     previous notification is charged, unless the new report is in the exit
-    lane.  The lags are taken *before* the exit-lane filter, so an exit-lane
-    notification still becomes the "previous" one for the next charge.
-    Columns: the notification's fields plus ``charged_seg, amount,
-    prev_xway, prev_dir``.
+    lane.  The previous notification is found *before* the exit-lane filter,
+    so an exit-lane notification still becomes the "previous" one for the
+    next charge.  Columns: the notification's fields plus ``charged_seg,
+    amount, prev_xway, prev_dir``.
     """
-    w = vehicle_window()
+    b = _bucketed(notifications, bucket_seconds)
+    prev = _previous_bucket_last(b, ["toll"])
+    w = _bucket_window()
+    first = F.col("_nth") == 1
+    lagged = b.select(
+        "*",
+        F.lag("toll").over(w).alias("_lag_toll"), F.lag("seg").over(w).alias("_lag_seg"),
+        F.lag("xway").over(w).alias("_lag_xway"), F.lag("dir").over(w).alias("_lag_dir"),
+        F.row_number().over(w).alias("_nth"),
+    ).join(prev, on=["vid", BUCKET], how="inner")
     return (
-        notifications.select(
-            "*",
-            F.lag("toll").over(w).alias("amount"),
-            F.lag("seg").over(w).alias("charged_seg"),
-            F.lag("xway").over(w).alias("prev_xway"),
-            F.lag("dir").over(w).alias("prev_dir"),
-            F.row_number().over(w).alias("nth"),
+        lagged.where((~first | F.col("_prev").isNotNull()) & (F.col("lane") != S.EXIT_LANE))
+        .select(
+            *notifications.columns,
+            F.when(first, F.col("_prev.toll")).otherwise(F.col("_lag_toll")).alias("amount"),
+            F.when(first, F.col("_prev.seg")).otherwise(F.col("_lag_seg")).alias("charged_seg"),
+            F.when(first, F.col("_prev.xway")).otherwise(F.col("_lag_xway")).alias("prev_xway"),
+            F.when(first, F.col("_prev.dir")).otherwise(F.col("_lag_dir")).alias("prev_dir"),
         )
-        .where((F.col("nth") > 1) & (F.col("lane") != S.EXIT_LANE))
-        .drop("nth")
     )
 
 
@@ -158,10 +200,25 @@ TOLL_ASSESSMENTS_SQL = f"""WITH {SEGMENT_TOLLS_CTE}
 SELECT vid, time, charged_seg, amount FROM charges"""
 
 
-def running_balances(charges: DataFrame) -> DataFrame:
-    """Balance of each vehicle after each charge, in notification order."""
-    w = vehicle_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return charges.select("vid", "time", F.sum("amount").over(w).alias("balance"))
+def running_balances(charges: DataFrame, bucket_seconds: int = VEHICLE_BUCKET_SECONDS) -> DataFrame:
+    """Balance of each vehicle after each charge, in notification order.
+
+    A running sum inside each bucket, plus the vehicle's total of all earlier
+    buckets (a prefix sum over one row per bucket).
+    """
+    b = _bucketed(charges, bucket_seconds)
+    totals = b.groupBy("vid", BUCKET).agg(F.sum("amount").alias("_total"))
+    before = totals.select(
+        "vid", BUCKET,
+        F.sum("_total").over(Window.partitionBy("vid").orderBy(BUCKET)
+                             .rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+    )
+    inside = F.sum("amount").over(_bucket_window().rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        b.withColumn("_inside", inside)
+        .join(before, on=["vid", BUCKET], how="inner")
+        .select("vid", "time", (F.col("_inside") + F.coalesce("_before", F.lit(0))).cast("long").alias("balance"))
+    )
 
 
 RUNNING_BALANCES_SQL = f"""WITH {SEGMENT_TOLLS_CTE}
