@@ -35,9 +35,9 @@ class Tolling:
     statistics and accidents take effect (1: the previous minute's tolls and
     accidents apply).
 
-    With a ``work`` folder (on storage every executor sees), the two results
-    that many outputs share are written once as tables and read back: the
-    de-duplicated valid reports and the per-vehicle notification rows.  Each
+    With a ``work`` folder (on storage every executor sees), the results that
+    many outputs share are written once as tables and read back: the
+    de-duplicated valid reports, the toll quotes and the notification rows.  Each
     output then starts from those tables instead of recomputing their
     shuffles, and the written tables cut the lineage, so a lost executor
     costs only its own tasks.
@@ -49,7 +49,12 @@ class Tolling:
     work: str | None = None
 
     def stage_table(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as a table in the work folder and read it back (no-op without one)."""
+        """Share ``df`` between the outputs that read it.
+
+        With a work folder it is written there as a table and read back, so
+        each output starts from the table.  Without one the plan stays lazy;
+        within one action Spark then reuses identical shuffle outputs.
+        """
         if self.work is None:
             return df
         path = f"{self.work}/{name}"
@@ -86,11 +91,11 @@ class Tolling:
 
     @cached_property
     def quotes(self) -> DataFrame:
-        return T.toll_quotes(self.valid, self.segment_tolls)
+        return self.stage_table(T.toll_quotes(self.valid, self.segment_tolls), "quotes")
 
     @cached_property
     def notification_rows(self) -> DataFrame:
-        return T.notification_rows(self.quotes)
+        return self.stage_table(T.notification_rows(self.quotes), "notification_rows")
 
     @cached_property
     def notifications(self) -> DataFrame:
