@@ -180,3 +180,17 @@ def test_bucket_width_does_not_change_vehicle_results(spark):
                         bag(T.running_balances(charges, bucket_seconds=width).collect())))
     assert results[0] == results[1] == results[2]
     assert sum(results[0][1].values()) > 0
+
+
+def test_wall_clock_emit_and_response_times(spark):
+    import time
+
+    from tollway.functions.expressions import wall_clock_emit
+    from tollway.plans.tolling import response_times
+
+    start = int(time.time()) - 3
+    emit = spark.range(1).select(wall_clock_emit(start).alias("e")).first()["e"]
+    assert 3 <= emit <= 60
+    lines = spark.createDataFrame([("0,1,100,104,,0",), ("1,100,106,9",), ("3,10,20,1,17",), ("2,10,16,-1,5,0",)], "line string")
+    got = sorted((r["output_type"], r["response_time"], r["on_time"]) for r in response_times(lines).collect())
+    assert got == [(0, 4, True), (1, 6, False), (2, 6, False), (3, 10, True)]

@@ -22,7 +22,7 @@ from tollway.operators import accounts as C
 from tollway.operators import reports as R
 from tollway.operators import segments as G
 from tollway.operators import tolls as T
-from tollway.session import run_folder
+from tollway.session import run_folder, tolling_session
 from tollway.sources.sinks import read_lines, write_lines
 from tollway.sources.tables import read_car_reports, read_toll_history
 
@@ -196,11 +196,13 @@ def response_times(lines: DataFrame) -> DataFrame:
     parts = F.split("line", ",")
     limits = F.create_map(*[x for k, v in sorted(S.RESPONSE_LIMITS.items()) for x in (F.lit(k), F.lit(v))])
     out_type = parts.getItem(0).cast("int")
+    # Toll notifications carry the vehicle id before the time.
+    first = F.when(out_type == 0, F.lit(2)).otherwise(F.lit(1))
     return (
         lines.select(
             out_type.alias("output_type"),
-            parts.getItem(1).cast("int").alias("time"),
-            parts.getItem(2).cast("int").alias("emit"),
+            F.element_at(parts, first + 1).cast("int").alias("time"),
+            F.element_at(parts, first + 2).cast("int").alias("emit"),
             "line",
         )
         .withColumn("response_time", F.col("emit") - F.col("time"))
@@ -218,7 +220,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--work", help="folder for intermediate tables (default: below spark.checkpoint.dir)")
     parser.add_argument("--single-file", action="store_true", help="write one output file")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("tolling-job").getOrCreate()
+    spark = tolling_session("tolling-job")
     run_tolling_job(spark, args.reports, args.history, args.output, args.work, args.single_file)
 
 

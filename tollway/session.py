@@ -30,3 +30,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def tolling_session(app_name: str = "tollway", shuffle_partitions: int | None = None) -> SparkSession:
+    """A session configured for the tolling jobs.
+
+    Adaptive execution re-plans at run time from measured sizes: it coalesces
+    small shuffle partitions, splits skewed join partitions, and turns a join
+    into a broadcast only when the measured side is under the broadcast
+    threshold.  ``shuffle_partitions`` should give partitions of roughly
+    100-200 MB at the expected data size.
+    """
+    builder = (
+        SparkSession.builder.appName(app_name)
+        .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return builder.getOrCreate()
