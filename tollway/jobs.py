@@ -20,6 +20,7 @@ from tollway.operators import tolls as T
 from tollway.plans import tolling as P
 from tollway.plans import accounts_upsert as U
 from tollway.session import run_folder
+from tollway.sources import csv as CSV
 from tollway.sources import feed as FD
 from tollway.streaming import feed as FS
 from tollway.streaming import runs as RUN
@@ -68,6 +69,22 @@ def clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/clean")
 
 
+# Format conversion --------------------------------------------------------
+
+def ingest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the record table as headerless 15-field CSV and ingest it back with the fixed schema."""
+    out = run_folder(spark, "reports-csv")
+    CSV.write_reports_csv(_reports(spark, data_dir), out)
+    return CSV.read_reports_csv(spark, out)
+
+
+def ingest_toll_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the toll history as ``vid,day,xway,toll`` CSV and ingest it back."""
+    out = run_folder(spark, "history-csv")
+    _history(spark, data_dir).write.mode("overwrite").option("header", "false").csv(out)
+    return CSV.read_toll_history_csv(spark, out)
+
+
 # Segment statistics ------------------------------------------------------
 
 def vehicle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,6 +270,11 @@ def stream_vehicle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _windowed_stream(spark, data_dir, "vehicle_counts")
 
 
+def stream_congestion_tolls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment statistics and congestion toll from one fused chain of windowed aggregations."""
+    return _windowed_stream(spark, data_dir, "congestion_tolls")
+
+
 def stream_latest_average_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     return _windowed_stream(spark, data_dir, "latest_average_velocity")
 

@@ -44,3 +44,8 @@ def read_toll_history_csv(spark: SparkSession, path: str, mode: str = "FAILFAST"
 def write_reports_csv(df: DataFrame, path: str) -> None:
     """Write records in the headerless 15-field format, replacing ``path``."""
     df.select(*S.REPORT_COLUMNS).write.mode("overwrite").option("header", "false").csv(path)
+
+
+# Exact round trips: what was exported is what is read back.
+INGEST_REPORTS_SQL = "SELECT * FROM car_reports"
+INGEST_TOLL_HISTORY_SQL = "SELECT * FROM toll_history"
