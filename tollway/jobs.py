@@ -40,7 +40,12 @@ def _job(spark: SparkSession, data_dir: str) -> P.Tolling:
 
 
 def _staged_job(spark: SparkSession, data_dir: str) -> P.Tolling:
-    """The whole job, with its shared intermediate tables written once."""
+    """The job with its shared tables (valid reports, quotes, notification rows) written once.
+
+    Per-vehicle steps read their input twice (rows and per-bucket boundaries),
+    so a chain of them would otherwise recompute the quote pipeline once per
+    read; written tables keep the plan linear in the chain length.
+    """
     return P.Tolling(_reports(spark, data_dir), _history(spark, data_dir), work=run_folder(spark, "tolling-work"))
 
 
@@ -144,23 +149,23 @@ def toll_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toll_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _job(spark, data_dir).notifications
+    return _staged_job(spark, data_dir).notifications
 
 
 def toll_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.toll_assessments(_job(spark, data_dir).charges)
+    return T.toll_assessments(_staged_job(spark, data_dir).charges)
 
 
 def running_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.running_balances(_job(spark, data_dir).charges)
+    return T.running_balances(_staged_job(spark, data_dir).charges)
 
 
 def toll_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.toll_revenue(_job(spark, data_dir).charges)
+    return T.toll_revenue(_staged_job(spark, data_dir).charges)
 
 
 def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    job = _job(spark, data_dir)
+    job = _staged_job(spark, data_dir)
     return T.vehicle_trips(job.quotes, job.notification_rows, job.charges)
 
 
@@ -171,7 +176,7 @@ def daily_toll_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _job(spark, data_dir).balances
+    return _staged_job(spark, data_dir).balances
 
 
 def daily_expenditures(spark: SparkSession, data_dir: str) -> DataFrame:
