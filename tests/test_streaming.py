@@ -124,3 +124,15 @@ def test_feed_stream_equals_batch_parse(spark, tmp_path):
 def test_history_totals_are_reused(spark, staged):
     totals = spark.read.parquet(f"{staged['work']}/horizon/_history_totals")
     assert bag(totals.collect()) == bag(C.daily_toll_totals(staged["history"]).collect())
+
+
+def test_single_file_with_many_late_rows(spark):
+    from tollway import jobs
+    from tollway.streaming.admission import DEFAULT_DELAY
+
+    folder = data("odd")
+    reports = spark.read.schema(S.REPORT_SCHEMA).parquet(os.path.join(folder, "car_reports.parquet"))
+    job = Tolling(drop_late_rows(reports, DEFAULT_DELAY), read_toll_history(spark, os.path.join(folder, "toll_history.parquet")))
+    assert job.valid.count() < reports.count() / 2  # most stored rows of this table are late
+    assert bag(jobs.stream_vehicle_counts(spark, folder).collect()) == bag(G.vehicle_counts(job.valid).collect())
+    assert bag(jobs.stream_account_balances(spark, folder).collect()) == bag(job.balances.collect())
