@@ -23,14 +23,6 @@ def read_reports_csv(spark: SparkSession, path: str, mode: str = "FAILFAST") ->
     )
 
 
-def read_reports_csv_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same format read incrementally as new files arrive in ``path``."""
-    reader = spark.readStream.schema(S.REPORT_SCHEMA).option("header", "false")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("mode", "FAILFAST").csv(path)
-
-
 def read_toll_history_csv(spark: SparkSession, path: str, mode: str = "FAILFAST") -> DataFrame:
     """Toll history as ``vid,day,xway,toll`` lines, no header; keys may repeat."""
     return (

@@ -11,6 +11,8 @@ jobs started from :mod:`tollway.jobs`)::
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,3 +104,31 @@ def run_expenditure_answers(spark: SparkSession, work: str, history: DataFrame,
     q = W.write_append(answers, out, f"{work}/checkpoints/daily-expenditures")
     q.awaitTermination()
     return spark.read.parquet(out)
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the tolling stream over what the input holds now; optionally close it.
+
+    Run it again later to admit new input files: every stage resumes from its
+    checkpoint.  The result lines accumulate in ``<work>/horizon/lines``.
+    """
+    from tollway.session import tolling_session
+    from tollway.sources.tables import read_toll_history
+
+    parser = argparse.ArgumentParser(description="Congestion-tolling stream")
+    parser.add_argument("--reports", required=True, help="car_reports Parquet file or folder of files")
+    parser.add_argument("--history", required=True, help="toll_history Parquet table (static)")
+    parser.add_argument("--work", required=True, help="work folder on shared storage: staging, checkpoints, outputs")
+    parser.add_argument("--delay", type=int, default=DEFAULT_DELAY, help="seconds after which a row is late")
+    parser.add_argument("--max-files-per-trigger", type=int, default=None)
+    parser.add_argument("--close", action="store_true", help="the input has ended: close every open window")
+    args = parser.parse_args(argv)
+    spark = tolling_session("tolling-stream")
+    history = read_toll_history(spark, args.history)
+    admit(spark, args.reports, args.work, args.delay, args.max_files_per_trigger, history=history, with_horizon=True)
+    if args.close:
+        end_of_input(spark, args.work, args.delay, with_horizon=True, history=history)
+
+
+if __name__ == "__main__":
+    main()
