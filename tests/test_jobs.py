@@ -18,21 +18,21 @@ from tollway.sources.tables import read_car_reports, read_toll_history
 
 def test_remerging_an_hour_changes_nothing(spark, scratch):
     reports = read_car_reports(spark, os.path.join(data("sf0.001"), "car_reports.parquet"))
-    valid = Tolling(reports).valid
-    hours = U.hours_present(valid)
+    staged = U.stage_valid_by_hour(Tolling(reports).valid, scratch)
+    hours = U.hours_present(staged)
     assert len(hours) >= 2
     previous = None
     for h in hours:
-        U.upsert_hour(spark, valid, scratch, h, previous)
+        U.upsert_hour(spark, staged, scratch, h, previous)
         previous = h
     before = bag(spark.read.parquet(U.snapshot_path(scratch, hours[-1])).collect())
-    U.upsert_hour(spark, valid, scratch, hours[-1], hours[-2])
+    U.upsert_hour(spark, staged, scratch, hours[-1], hours[-2])
     after = bag(spark.read.parquet(U.snapshot_path(scratch, hours[-1])).collect())
     assert before == after
 
 
 def test_hourly_accounts_equal_one_run(spark, scratch):
-    reports = read_car_reports(spark, os.path.join(data("sf0.001"), "car_reports.parquet"))
+    reports = read_car_reports(spark, os.path.join(data("odd"), "car_reports.parquet"))
     job = Tolling(reports)
     final = U.upsert_all_hours(spark, reports, scratch)
     whole = U.advance_accounts(job.valid, None, None, 1 << 30).accounts

@@ -113,9 +113,9 @@ def advance_accounts(valid: DataFrame, accounts: DataFrame | None, start: int |
     return AccountStep(job, quotes, notifications, charges, merged.select(*ACCOUNT_COLUMNS))
 
 
-def merge_hour(valid: DataFrame, accounts: DataFrame | None, hour: int) -> DataFrame:
+def merge_hour(valid: DataFrame, accounts: DataFrame | None, hour: int, work: str | None = None) -> DataFrame:
     """The accounts table after merging hour ``hour`` of valid reports into ``accounts``."""
-    return advance_accounts(valid, accounts, hour * HOUR, (hour + 1) * HOUR).accounts
+    return advance_accounts(valid, accounts, hour * HOUR, (hour + 1) * HOUR, work=work).accounts
 
 
 def hours_present(valid: DataFrame) -> list[int]:
@@ -124,21 +124,43 @@ def hours_present(valid: DataFrame) -> list[int]:
     return [r["hour"] for r in rows]
 
 
-def upsert_hour(spark: SparkSession, reports: DataFrame, out: str, hour: int, previous_hour: int | None) -> None:
-    """Merge one hour into the snapshot of ``previous_hour`` and write the hour's snapshot."""
+def stage_valid_by_hour(valid: DataFrame, out: str) -> DataFrame:
+    """Write the valid reports once, partitioned by hour, and read them back.
+
+    Each merge then reads only its own hour and the one before it (for the
+    context of tolls and accident zones), by partition pruning, instead of
+    recomputing the de-duplication over the whole table.
+    """
+    path = f"{out}/_valid"
+    valid.withColumn("hour", floor_div("time", HOUR)).write.mode("overwrite").partitionBy("hour").parquet(path)
+    return valid.sparkSession.read.parquet(path)
+
+
+def hour_context(staged: DataFrame, hour: int) -> DataFrame:
+    """Valid reports of ``hour`` and of the hour before it."""
+    return staged.where(F.col("hour").between(hour - 1, hour)).drop("hour")
+
+
+def upsert_hour(spark: SparkSession, staged: DataFrame, out: str, hour: int, previous_hour: int | None) -> None:
+    """Merge one hour into the snapshot of ``previous_hour`` and write the hour's snapshot.
+
+    ``staged`` is the output of :func:`stage_valid_by_hour`.
+    """
     accounts = spark.read.parquet(snapshot_path(out, previous_hour)) if previous_hour is not None else None
-    merge_hour(reports, accounts, hour).write.mode("overwrite").parquet(snapshot_path(out, hour))
+    merged = merge_hour(hour_context(staged, hour), accounts, hour, work=f"{out}/_work/hour={hour}")
+    merged.write.mode("overwrite").parquet(snapshot_path(out, hour))
 
 
 def upsert_all_hours(spark: SparkSession, reports: DataFrame, out: str) -> DataFrame:
     """Merge every hour in increasing order; return the final accounts table.
 
-    ``reports`` is the raw record table; valid reports are selected here.
+    ``reports`` is the raw record table; valid reports are selected and
+    staged by hour here.
     """
-    valid = Tolling(reports).valid
+    staged = stage_valid_by_hour(Tolling(reports).valid, out)
     previous = None
-    for hour in hours_present(valid):
-        upsert_hour(spark, valid, out, hour, previous)
+    for hour in hours_present(staged):
+        upsert_hour(spark, staged, out, hour, previous)
         previous = hour
     if previous is None:
         return spark.createDataFrame([], "vid bigint, balance bigint, result_time int, last_time int, last_seg int, pending_toll bigint")
