@@ -34,7 +34,8 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     """Parse every line: ``line_no, file, line, status`` plus the 15 typed fields.
 
     ``status`` is ``good``, ``bad`` or ``blank``; typed fields are null
-    unless the line is good.
+    unless the line is good, and the raw text is kept only for lines that
+    are not good (the quarantine needs it; good lines live on as fields).
     """
     stripped = F.regexp_replace(F.col("line"), LINE_EDGES, "")
     parts = F.split(stripped, ",", -1)
@@ -52,7 +53,7 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     status = F.when(F.col("blank"), "blank").when(all_ok, "good").otherwise("bad")
     out = parsed.withColumn("status", status)
     return out.select(
-        "line_no", "file", "line", "status",
+        "line_no", "file", F.when(F.col("status") != "good", F.col("line")).alias("line"), "status",
         *[F.when(F.col("status") == "good", F.col(n)).alias(n) for n in S.REPORT_COLUMNS],
     )
 
