@@ -54,6 +54,7 @@ def staged(spark, tmp_path_factory):
     for name in RUN.W.WINDOWED:
         RUN.run_windowed(spark, work, name, DELAY)
     RUN.run_expenditure_answers(spark, work, history, DELAY)
+    RUN.run_accident_alerts(spark, work, DELAY)
     for i in range(2, PARTS):
         feed(i)
     RUN.admit(spark, source, work, DELAY, max_files_per_trigger=1, history=history, with_horizon=True)
@@ -99,6 +100,13 @@ def test_horizon_stream_equals_batch(spark, staged, name):
     assert bag(got.collect()) == bag(expected.collect())
 
 
+def test_stream_stream_alerts_equal_batch(spark, staged):
+    RUN.run_windowed(spark, staged["work"], "accident_zones", DELAY)
+    got = RUN.run_accident_alerts(spark, staged["work"], DELAY).drop("batch")
+    assert bag(got.collect()) == bag(staged["job"].alerts.collect())
+    assert got.count() > 0
+
+
 def test_stream_static_expenditures_equal_batch(spark, staged):
     got = RUN.run_expenditure_answers(spark, staged["work"], staged["history"], DELAY).drop("batch")
     assert bag(got.collect()) == bag(staged["job"].expenditures.collect())

@@ -301,7 +301,12 @@ def stream_segment_tolls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_accident_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _horizon_stream(spark, data_dir, "accident_notifications")
+    """Alerts from a watermarked stream-stream join of admitted reports and accident zones."""
+    work = _stream_work(spark, "accident_notifications")
+    RUN.admit(spark, table_path(data_dir, "car_reports"), work)
+    RUN.end_of_input(spark, work)
+    RUN.run_windowed(spark, work, "accident_zones")
+    return RUN.run_accident_alerts(spark, work).drop("batch")
 
 
 def stream_toll_notifications(spark: SparkSession, data_dir: str) -> DataFrame:

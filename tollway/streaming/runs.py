@@ -82,6 +82,20 @@ def run_windowed(spark: SparkSession, work: str, name: str, delay: int = DEFAULT
     return spark.read.parquet(out)
 
 
+def run_accident_alerts(spark: SparkSession, work: str, delay: int = DEFAULT_DELAY) -> DataFrame:
+    """Alert reports in accident zones with a stream-stream join; return the alerts so far.
+
+    Reads the admitted rows and the output of the ``accident_zones`` query as
+    two streams, so :func:`run_windowed` for ``accident_zones`` must have run.
+    """
+    zones = spark.readStream.schema(W.ZONES_SCHEMA).parquet(f"{work}/windowed/accident_zones")
+    staged = W.staged_stream(spark, staging_dir(work), delay)
+    out = f"{work}/windowed/accident_notifications"
+    q = W.write_append(W.accident_alerts(staged, zones), out, f"{work}/checkpoints/accident-alerts")
+    q.awaitTermination()
+    return spark.read.parquet(out)
+
+
 def run_expenditure_answers(spark: SparkSession, work: str, history: DataFrame,
                             delay: int = DEFAULT_DELAY) -> DataFrame:
     """Answer expenditure requests as they are admitted: a stream-static join.

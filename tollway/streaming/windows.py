@@ -180,3 +180,38 @@ def build(name: str, staged: DataFrame) -> DataFrame:
 
 WINDOWED = ("vehicle_counts", "latest_average_velocity", "congestion_tolls",
             "stopped_vehicles", "accidents", "accident_zones")
+
+
+ZONES_SCHEMA = "window_end int, xway int, dir int, seg int, accident_seg int"
+
+
+def accident_alerts(staged: DataFrame, zones: DataFrame, zone_delay: int = S.MINUTE) -> DataFrame:
+    """Alerts as a watermarked stream-stream inner join of reports and accident zones.
+
+    ``zones`` is the stream of accident zones (for example the output folder of
+    the ``accident_zones`` query read as a stream).  A zone found in minute ``m``
+    applies to reports with ``ts`` in ``[60 (m + 1), 60 (m + 2))``; the time
+    range lets Spark drop join state once both watermarks have passed it.
+    Both sides are made distinct first (zones per applied minute, reports on the
+    alerted fields), so every alert is emitted exactly once, as soon as both
+    sides have arrived.
+    """
+    applied = (F.floor((F.col("window_end") - 1) / S.MINUTE) + 1) * S.MINUTE
+    z = (
+        zones.select(
+            F.timestamp_seconds(applied + F.lit(ORIGIN)).alias("zts"),
+            F.col("xway").alias("z_xway"), F.col("dir").alias("z_dir"), F.col("seg").alias("z_seg"), "accident_seg",
+        )
+        .withWatermark("zts", f"{zone_delay} seconds")
+        .dropDuplicates(["zts", "z_xway", "z_dir", "z_seg", "accident_seg"])
+    )
+    r = (
+        valid_stream(staged)
+        .select("time", "vid", *LOC, "ts")
+        .dropDuplicates(["time", "vid", *LOC, "ts"])
+    )
+    cond = (
+        (F.col("xway") == F.col("z_xway")) & (F.col("dir") == F.col("z_dir")) & (F.col("seg") == F.col("z_seg"))
+        & (F.col("ts") >= F.col("zts")) & (F.col("ts") < F.col("zts") + F.expr(f"INTERVAL {S.MINUTE} SECONDS"))
+    )
+    return r.join(z, cond, "inner").select("time", "vid", *LOC, "accident_seg")
