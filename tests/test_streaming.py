@@ -66,13 +66,14 @@ def staged(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", ["vehicle_counts", "latest_average_velocity", "congestion_tolls",
-                                  "stopped_vehicles", "accidents", "accident_zones"])
+                                  "segment_tolls", "stopped_vehicles", "accidents", "accident_zones"])
 def test_windowed_stream_equals_batch(spark, staged, name):
     job = staged["job"]
     expected = {
         "vehicle_counts": lambda: G.vehicle_counts(job.valid),
         "latest_average_velocity": lambda: G.latest_average_velocity(job.valid),
         "congestion_tolls": lambda: job.congestion,
+        "segment_tolls": lambda: job.segment_tolls,
         "stopped_vehicles": lambda: job.stopped,
         "accidents": lambda: job.accidents,
         "accident_zones": lambda: job.zones,

@@ -297,7 +297,8 @@ def stream_accident_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_segment_tolls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _horizon_stream(spark, data_dir, "segment_tolls")
+    """Segment tolls from one watermarked query joining statistics and zones by minute."""
+    return _windowed_stream(spark, data_dir, "segment_tolls")
 
 
 def stream_accident_notifications(spark: SparkSession, data_dir: str) -> DataFrame:

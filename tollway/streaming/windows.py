@@ -97,16 +97,58 @@ def congestion_tolls(valid: DataFrame) -> DataFrame:
     A vehicle counts in ``nov`` when its last report in the 5-minute window
     lies in the window's last minute.
     """
-    stats = _vehicle_speeds(valid).groupBy("window", *LOC).agg(
-        F.count_if(F.col("last_time") >= _end() - S.MINUTE).cast("long").alias("nov"),
-        round_lav(F.avg("avg_spd")).alias("lav"),
-    )
     return _real(
-        stats.where(F.col("nov") > 0)
+        _segment_stats(valid)
         .select(_end().alias("window_end"), *LOC, "nov", "lav", congestion_toll("nov", "lav").alias("toll"))
     )
 
 
+def _segment_stats(valid: DataFrame) -> DataFrame:
+    return (
+        _vehicle_speeds(valid).groupBy("window", *LOC).agg(
+            F.count_if(F.col("last_time") >= _end() - S.MINUTE).cast("long").alias("nov"),
+            round_lav(F.avg("avg_spd")).alias("lav"),
+        )
+        .where(F.col("nov") > 0)
+    )
+
+
+def _zone_segments(acc: DataFrame, keep: list[str]) -> DataFrame:
+    i = F.explode(F.sequence(F.lit(0), F.lit(S.ZONE_UPSTREAM))).alias("i")
+    covered = F.when(F.col("dir") == 0, F.col("seg") - F.col("i")).otherwise(F.col("seg") + F.col("i"))
+    return (
+        acc.select(*keep, "xway", "dir", "seg", i)
+        .select(*keep, "xway", "dir", covered.cast("int").alias("seg"), F.col("seg").alias("accident_seg"))
+        .where(F.col("seg").between(*S.SEG_RANGE))
+    )
+
+
+def segment_tolls(valid: DataFrame) -> DataFrame:
+    """Congestion tolls waived in accident zones of the same minute, in one query.
+
+    Both chains (segment statistics, and stopped vehicles -> accidents ->
+    zones) run over the same watermarked stream; their rows are re-windowed by
+    the minute their window ends in (``window_time``), unioned, and combined
+    per minute and location.  A location-minute is emitted once, when the
+    watermark has passed it, with its toll set to 0 if any zone lies there.
+    """
+    minute = F.window(F.window_time("window"), f"{S.MINUTE} seconds").alias("minute")
+    stats = _segment_stats(valid).select(
+        minute, *LOC, "nov", "lav", congestion_toll("nov", "lav").alias("toll"), F.lit(False).alias("zone"))
+    zones = _zone_segments(accidents(stopped_vehicles(valid)), ["window"]).select(
+        minute, *LOC, F.lit(None).cast("long").alias("nov"), F.lit(None).cast("double").alias("lav"),
+        F.lit(None).cast("long").alias("toll"), F.lit(True).alias("zone"))
+    return (
+        stats.unionByName(zones)
+        .groupBy("minute", *LOC)
+        .agg(F.max("nov").alias("nov"), F.max("lav").alias("lav"), F.max("toll").alias("toll"),
+             F.max("zone").alias("zone"))
+        .where(F.col("nov").isNotNull())
+        .select(_end("minute").alias("window_end"), *LOC, "nov", "lav",
+                F.when(F.col("zone"), F.lit(0).cast("long")).otherwise(F.col("toll")).alias("toll"))
+    )
+
+
 def stopped_vehicles(valid: DataFrame) -> DataFrame:
     """Vehicles with standstill reports at 4 or more distinct times in a 120 s window."""
     stand = valid.where(_keep(F.col("spd") == 0))
@@ -141,13 +183,7 @@ def accident_rows(acc: DataFrame) -> DataFrame:
 
 def accident_zones(acc: DataFrame) -> DataFrame:
     """Each accident's own segment and the four upstream, by direction, within 0-99."""
-    i = F.explode(F.sequence(F.lit(0), F.lit(S.ZONE_UPSTREAM))).alias("i")
-    covered = F.when(F.col("dir") == 0, F.col("seg") - F.col("i")).otherwise(F.col("seg") + F.col("i"))
-    return (
-        acc.select(_end().alias("window_end"), "xway", "dir", "seg", i)
-        .select("window_end", "xway", "dir", covered.cast("int").alias("seg"), F.col("seg").alias("accident_seg"))
-        .where(F.col("seg").between(*S.SEG_RANGE))
-    )
+    return _zone_segments(acc.withColumn("window_end", _end()), ["window_end"])
 
 
 def write_append(df: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -167,6 +203,8 @@ def build(name: str, staged: DataFrame) -> DataFrame:
         return latest_average_velocity(valid)
     if name == "congestion_tolls":
         return congestion_tolls(valid)
+    if name == "segment_tolls":
+        return segment_tolls(valid)
     stopped = stopped_vehicles(valid)
     if name == "stopped_vehicles":
         return stopped_rows(stopped)
@@ -178,7 +216,7 @@ def build(name: str, staged: DataFrame) -> DataFrame:
     raise ValueError(f"unknown windowed stream {name!r}")
 
 
-WINDOWED = ("vehicle_counts", "latest_average_velocity", "congestion_tolls",
+WINDOWED = ("vehicle_counts", "latest_average_velocity", "congestion_tolls", "segment_tolls",
             "stopped_vehicles", "accidents", "accident_zones")
 
 
