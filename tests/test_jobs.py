@@ -115,3 +115,19 @@ def test_filters_and_columns_reach_the_scan(spark):
 def test_valid_reports_are_shared(spark):
     reports = read_car_reports(spark, os.path.join(data("sf0.001"), "car_reports.parquet"))
     assert valid_reports(reports).columns == list(S.REPORT_COLUMNS)
+
+
+def test_command_lines(spark, scratch):
+    from tollway.plans import tolling
+    from tollway.streaming import runs
+
+    folder = data("sf0.001")
+    reports = os.path.join(folder, "car_reports.parquet")
+    history = os.path.join(folder, "toll_history.parquet")
+    out = os.path.join(scratch, "lines")
+    tolling.main(["--reports", reports, "--history", history, "--output", out, "--work", os.path.join(scratch, "w")])
+    batch = bag(read_lines(spark, out).collect())
+    stream_work = os.path.join(scratch, "stream")
+    runs.main(["--reports", reports, "--history", history, "--work", stream_work, "--close"])
+    streamed = bag(spark.read.text(os.path.join(stream_work, "horizon", "lines")).select("value").collect())
+    assert batch == streamed and sum(batch.values()) > 0
