@@ -83,12 +83,11 @@ def test_windowed_stream_equals_batch(spark, staged, name):
     assert bag(got.collect()) == bag(expected.collect())
 
 
-@pytest.mark.parametrize("name", ["segment_tolls", "accident_notifications", "toll_notifications",
+@pytest.mark.parametrize("name", ["accident_notifications", "toll_notifications",
                                   "toll_assessments", "account_balances", "daily_expenditures", "lines"])
 def test_horizon_stream_equals_batch(spark, staged, name):
     job = staged["job"]
     expected = {
-        "segment_tolls": lambda: job.segment_tolls,
         "accident_notifications": lambda: job.alerts,
         "toll_notifications": lambda: job.notifications,
         "toll_assessments": lambda: T.toll_assessments(job.charges),

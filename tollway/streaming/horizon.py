@@ -7,7 +7,6 @@ time below ``M - delay`` can still arrive: event time before the *horizon*
 this stage takes the span ``[previous H, H)`` and, with the same batch
 operators as the batch job:
 
-* prices segments for the minutes ending in the span, waived in accident zones;
 * alerts the span's reports that lie in an accident zone;
 * quotes, notifies and charges the span's reports, continuing each vehicle
   from its account (last segment, pending toll, balance) as of the span's
@@ -39,7 +38,7 @@ from tollway.streaming.admission import DEFAULT_DELAY, END_BATCH, rows_path, sta
 from tollway.streaming.fs import committed, path_exists
 
 OUTPUTS = (
-    "segment_tolls", "accident_notifications", "toll_notifications", "toll_assessments",
+    "accident_notifications", "toll_notifications", "toll_assessments",
     "account_balances", "daily_expenditures",
 )
 # Minutes past the last report covered by the final span, so that trailing
@@ -109,21 +108,19 @@ class HorizonStage:
         valid = R.valid_reports(staged)
         step = advance_accounts(valid, accounts, prev_h, h, work=f"{self.out}/_work/batch={batch_id}")
 
-        def in_span(col: str, df: DataFrame, end_inclusive: bool = False) -> DataFrame:
+        def in_span(col: str, df: DataFrame) -> DataFrame:
             c = F.col(col)
-            cond = (c <= h) if end_inclusive else (c < h)
+            cond = c < h
             if prev_h is not None:
-                cond = cond & ((c > prev_h) if end_inclusive else (c >= prev_h))
+                cond = cond & (c >= prev_h)
             return df.where(cond)
 
         span = in_span("time", staged)
-        seg_tolls = in_span("window_end", step.job.segment_tolls, end_inclusive=True)
         alerts = in_span("time", step.job.alerts)
         notifications = step.notifications.select("vid", "time", "xway", "dir", "seg", "lane", "lav", "toll")
         assessments = T.toll_assessments(step.charges)
         balances = C.account_balances(R.balance_requests(span), step.charges, opening=accounts)
         outputs = {
-            "segment_tolls": seg_tolls,
             "accident_notifications": alerts,
             "toll_notifications": notifications,
             "toll_assessments": assessments,
