@@ -6,5 +6,7 @@ from tollway.functions.expressions import (
     format_lav,
     is_valid_report,
     minute_of,
+    round_lav,
+    valid_report_condition,
     wall_clock_emit,
 )
