@@ -2,15 +2,30 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tollway.llm import exact, simhash
+from tollway.llm import exact, packing, simhash, token_counts, token_files
+from tollway.session import run_folder
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """Path of a tokenizer's file, by default in the folder that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def tokenizer_json(name: str = "byte_bpe_50k.json") -> str:
+    """Contents of a tokenizer's JSON file."""
+    with open(tokenizer_file(name), encoding="utf-8") as source:
+        return source.read()
+
+
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.simhash_components(_table(spark, sf_dir, "documents"), shingle=4, max_bits=4)
@@ -19,3 +34,22 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which of the documents with identical text stays: the one with the largest id."""
     return exact.exact_groups(_table(spark, sf_dir, "documents"), keep="largest")
+
+
+def token_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all documents' token ids as equal-length sequences; what the files hold of each document."""
+    folder = run_folder(spark, "token-files")
+    files = token_files.write_tokens(_table(spark, sf_dir, "documents"), folder, tokenizer_json(), end=2, length=2048)
+    return token_files.read_documents(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of every document lies after packing into sequences of 1024 tokens."""
+    pieces = packing.pack(_table(spark, sf_dir, "documents"), tokenizer_json(), end=0, capacity=1024)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many tokens every document has under a unigram vocabulary of 32,000 pieces."""
+    vocabulary = token_counts.vocabulary_of(tokenizer_file("piece_bpe_32k.model"))
+    return token_counts.token_counts(_table(spark, sf_dir, "documents"), vocabulary)
