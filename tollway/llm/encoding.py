@@ -6,6 +6,7 @@ import json
 import os
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,7 @@ class Encoder:
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.flat, self.ends = array("I"), array("q", [0])
+        self.flat, self.ends = array("I"), array("i", [0])
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after the other, and how many each text has; null is empty.
@@ -51,14 +52,15 @@ class Encoder:
         words, per_text = words_at_spaces(texts) if self.by_word else (texts, np.ones(len(texts), np.int64))
         coded = words.dictionary_encode()
         places = self._places(coded.dictionary.to_pylist())
-        flat, ends = np.frombuffer(self.flat, np.uint32), np.frombuffer(self.ends, np.int64)
+        flat, ends = np.frombuffer(self.flat, np.uint32), np.frombuffer(self.ends, np.int32)
         which = places[coded.indices.to_numpy()]
         if self.end is not None:
             which = np.insert(which, np.cumsum(per_text), -1)
             per_text = per_text + 1
         sizes = np.where(which < 0, 1, ends[which + 1] - ends[which])
         after = np.cumsum(sizes)
-        source = np.repeat(ends[which] - (after - sizes), sizes) + np.arange(sizes.sum())
+        source = np.repeat(ends[which] - (after - sizes), sizes)
+        source += np.arange(len(source))
         if self.end is not None:
             source[after[which < 0] - 1] = 0
         ids = flat[source] if len(flat) else np.zeros(len(source), np.uint32)
@@ -93,6 +95,12 @@ class Encoder:
                 yield found.ids
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer: str, end: int | None = None) -> Encoder:
+    """An encoder that the tasks of a Python worker use one after the other, with the words it knows."""
+    return Encoder(tokenizer, end)
+
+
 def _is_plain(word: str) -> bool:
     """Whether a word is a space and more text with no white space at either end."""
     return word[:1] == " " and not word[1:2].isspace() and not word[-1].isspace() and " " not in word[1:]

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollway.llm.encoding import Encoder
+from tollway.llm.encoding import shared_encoder
 from tollway.llm.frames import pieces
 
 #: Rests shared out together.  More of them leave less padding and take longer.
@@ -42,8 +42,8 @@ def pack(docs: DataFrame, tokenizer: str, end: int = 0, capacity: int = 1024, ke
         encoder, sequence = None, TaskContext.get().partitionId() << 40
         held = Block()
         for batch in batches:
-            for piece in pieces(batch, limit=4 << 20):
-                encoder = encoder or Encoder(tokenizer, end)
+            for piece in pieces(batch, limit=2 << 20):
+                encoder = encoder or shared_encoder(tokenizer, end)
                 ids, counts = encoder(piece["text"])
                 held.add(piece["id"], ids.astype("<u4"), counts)
                 while (block := held.take(BLOCK)) is not None:

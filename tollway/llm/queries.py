@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollway.llm import exact, packing, simhash, token_counts, token_files
+from tollway.llm import exact, mixing, packing, rules, simhash, token_counts, token_files, toxicity, url_filter
 from tollway.session import run_folder
 
 
@@ -26,6 +26,41 @@ def tokenizer_json(name: str = "byte_bpe_50k.json") -> str:
         return source.read()
 
 
+#: Weights of the sources in order, over and over, and the mix's share of the corpus.
+SOURCE_WEIGHTS = (3, 1, 2)
+MIX_SHARE = 1.5
+
+#: Hosts and path prefixes with their verdicts.
+URL_LIST = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document is kept from fitting: one in five, by a checksum of its id."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
+def _fitting_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return _table(spark, sf_dir, "labels").where(~held_out(F.col("doc_id")))
+
+
+def toxicity_field(spark: SparkSession, sf_dir: str) -> toxicity.Field:
+    """A toxicity field fitted to the labelled documents that are not held out."""
+    return toxicity.fit(_table(spark, sf_dir, "documents"), _fitting_labels(spark, sf_dir))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely every document is toxic, and where."""
+    found = toxicity.score_documents(_table(spark, sf_dir, "documents"), toxicity_field(spark, sf_dir))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", predicted.alias("predicted"), "spans")
+
+
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.simhash_components(_table(spark, sf_dir, "documents"), shingle=4, max_bits=4)
@@ -36,6 +71,26 @@ def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return exact.exact_groups(_table(spark, sf_dir, "documents"), keep="largest")
 
 
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document a mix with weighted sources takes."""
+    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    drawn = mixing.draw(_table(spark, sf_dir, "documents"), SOURCE_WEIGHTS, MIX_SHARE, shards)
+    taken = F.aggregate("takes", F.lit(0).cast("long"), lambda total, take: total + take.words)
+    return drawn.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Allow or block every page by the list of hosts and path prefixes."""
+    listed = spark.createDataFrame(URL_LIST, "host string, path string, verdict string")
+    return url_filter.filter_urls(_table(spark, sf_dir, "pages"), listed, unlisted="allow")
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts of every document and whether it passes the quality rules."""
+    docs = _table(spark, sf_dir, "documents")
+    return rules.judge(docs, rules.ordered(docs))
+
+
 def token_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents' token ids as equal-length sequences; what the files hold of each document."""
     folder = run_folder(spark, "token-files")

@@ -19,7 +19,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tollway.llm.encoding import Encoder
+from tollway.llm.encoding import shared_encoder
 from tollway.llm.frames import pieces, saved
 
 #: Token ids written or read at a time.
@@ -40,8 +40,8 @@ def write_tokens(
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, files, names, counts = None, None, [], []
         for batch in batches:
-            for piece in pieces(batch, limit=4 << 20):
-                encoder = encoder or Encoder(tokenizer, end)
+            for piece in pieces(batch, limit=2 << 20):
+                encoder = encoder or shared_encoder(tokenizer, end)
                 files = files or SequenceFile(folder, length, encoder.tokenizer.get_vocab_size())
                 ids, per_text = encoder(piece["text"])
                 files.add(ids)
