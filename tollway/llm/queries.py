@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollway.llm import exact, mixing, packing, rules, simhash, token_counts, token_files, toxicity, url_filter
+from tollway.llm import exact, mixing, packing, quality, rules, simhash, token_counts, token_files, toxicity, url_filter
 from tollway.session import run_folder
 
 
@@ -61,6 +61,14 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", predicted.alias("predicted"), "spans")
 
 
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely every document is of good quality."""
+    measured = quality.measured(_table(spark, sf_dir, "documents"))
+    found = quality.score_documents(measured, quality.fit(measured, _fitting_labels(spark, sf_dir)))
+    predicted = (F.col("score") >= 0.3).cast("int")
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.simhash_components(_table(spark, sf_dir, "documents"), shingle=4, max_bits=4)
