@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollway.llm.frames import pieces, saved, texts_of, whole_groups
+from tollway.llm.frames import if_small, pieces, saved, texts_of, whole_groups
 
 #: Partitions that exchange runs with each other in a round: two to this power.
 FAN_BITS = 2
@@ -103,3 +103,20 @@ def _merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         copies = pa.array(np.add.reduceat(table["copies"].to_numpy(), starts))
         top = top.set_column(top.schema.get_field_index("copies"), "copies", copies)
         yield from top.to_batches()
+
+
+def without_copies(docs: DataFrame, keep: str = "largest", key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents, with all their columns, of which `exact_groups` keeps one row per text."""
+    digest = F.sha2(F.coalesce(F.col(text), F.lit("")), 256)
+    groups = exact_groups(docs, keep, key, text).groupBy(key, "text_sha256")
+    rows = saved(groups.agg(F.max("kept").alias("kept"), F.count("*").alias("copies")).where("NOT kept OR copies > 1"))
+    gone, repeated = rows.where("NOT kept"), rows.where("kept")
+
+    def same(other: DataFrame):
+        return docs[key].eqNullSafe(other[key]) & (digest == other["text_sha256"])
+
+    if repeated.isEmpty():
+        return docs.join(if_small(gone), same(gone), "left_anti")
+    # Rows that repeat an identifier and its text: one of each stays.
+    once = docs.join(if_small(repeated), same(repeated), "left_semi").dropDuplicates([key, text])
+    return docs.join(if_small(rows), same(rows), "left_anti").unionByName(once)

@@ -99,6 +99,16 @@ def simhash_components(docs: DataFrame, shingle: int = 4, max_bits: int = 4, key
     )
 
 
+def one_of_each_group(docs: DataFrame, shingle: int = 4, max_bits: int = 4, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents, with all their columns, that have the smallest identifier of their group.
+
+    Rows without identifier stay.
+    """
+    groups = simhash_components(docs, shingle, max_bits, key, text)
+    gone = saved(groups.where(F.col(key) != F.col("component_id")).select(key).distinct())
+    return docs.join(if_small(gone), key, "left_anti").select(docs.columns)
+
+
 def position_sets(max_bits: int, width: int) -> list[tuple[int, ...]]:
     """Sets of `width` byte positions, one of them within any 8 - `max_bits` positions."""
     left = set(combinations(range(8), 8 - max_bits))
