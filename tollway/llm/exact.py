@@ -118,5 +118,6 @@ def without_copies(docs: DataFrame, keep: str = "largest", key: str = "doc_id",
     if repeated.isEmpty():
         return docs.join(if_small(gone), same(gone), "left_anti")
     # Rows that repeat an identifier and its text: one of each stays.
-    once = docs.join(if_small(repeated), same(repeated), "left_semi").dropDuplicates([key, text])
+    mark = "digest" + "_" * max(map(len, docs.columns))
+    once = docs.join(if_small(repeated), same(repeated), "left_semi").withColumn(mark, digest).dropDuplicates([key, mark]).drop(mark)
     return docs.join(if_small(rows), same(rows), "left_anti").unionByName(once)

@@ -215,8 +215,10 @@ def toxic_beginnings(found: Words, toxic: np.ndarray) -> set[str]:
             if part in likely:
                 texts[toxic[text]][part].add(text)
     left, clean = texts[1], texts[0]
-    price = (toxic == 1).sum() / max(1, (toxic == 0).sum())
-    least = max(2, 0.03 * (toxic == 1).sum())
+    texts_with = (toxic == 1).sum()
+    price = texts_with / max(1, len(toxic) - texts_with)
+    # Of ten thousand harmless beginnings, about one is in so many texts that all happen to be toxic.
+    least = max(2, 0.03 * texts_with, np.log(10_000) / np.log(len(toxic) / texts_with))
     wanted = np.where(toxic == 1, REASONS, 0)
     chosen: set[str] = set()
     while left:
