@@ -153,7 +153,7 @@ def _pack_block(names: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity:
         more = np.array(parts, np.int64).T
         document, start, length, offset, number = (np.concatenate(x) for x in zip((document, start, length, offset, number), more))
     first = (np.cumsum(counts) - counts)[document] + start
-    raw = memoryview(ids).cast("B")
+    raw = ids.tobytes()
     cut = [raw[4 * a : 4 * b] for a, b in zip(first.tolist(), (first + length).tolist())]
     columns = [names.take(pa.array(document)), pa.array(start), pa.array(length), pa.array(cut, pa.binary()), pa.array(counts[document]), pa.array(number), pa.array(offset)]
     return pa.RecordBatch.from_arrays(columns, ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]), sequence
