@@ -131,3 +131,12 @@ def test_command_lines(spark, scratch):
     runs.main(["--reports", reports, "--history", history, "--work", stream_work, "--close"])
     streamed = bag(spark.read.text(os.path.join(stream_work, "horizon", "lines")).select("value").collect())
     assert batch == streamed and sum(batch.values()) > 0
+    # The same inputs as headerless CSV files.
+    csv = {name: os.path.join(scratch, f"{name}-csv") for name in ("reports", "history")}
+    CSV.write_reports_csv(read_car_reports(spark, reports).coalesce(1), csv["reports"])
+    read_toll_history(spark, history).write.csv(csv["history"])
+    inputs = ["--reports", csv["reports"], "--history", csv["history"], "--format", "csv"]
+    tolling.main([*inputs, "--output", out, "--work", os.path.join(scratch, "w2")])
+    assert bag(read_lines(spark, out).collect()) == batch
+    runs.main([*inputs, "--work", os.path.join(scratch, "stream2"), "--close"])
+    assert bag(spark.read.text(os.path.join(scratch, "stream2", "horizon", "lines")).select("value").collect()) == batch

@@ -7,26 +7,44 @@ from tollway.operators import accounts as C
 from tollway.operators import reports as R
 from tollway.operators import segments as G
 from tollway.operators import tolls as T
-from tollway.plans.tolling import Tolling, result_lines
+from tollway.operators.quality import expressway_load
+from tollway.plans.tolling import Tolling, response_times, result_lines
 
 
-def test_vehicle_counts_two_minutes(spark):
-    rows = []
-    plan = {100: (0, [0, 10, 20, 30]), 200: (2, [0, 20, 40, 60]), 300: (5, [0, 0, 10, 10]), 400: (7, [0, 10, 20, 30])}
-    for vid, (t0, segs) in plan.items():
-        for k, seg in enumerate(segs):
-            rows.append(report(t0 + 30 * k, vid, 50, seg=seg, pos=5))  # pos is constant here
-    got = bag(G.vehicle_counts(R.valid_reports(reports_df(spark, rows))).collect())
-    want = bag([(60, 0, 0, 0, 4), (60, 0, 0, 10, 2), (60, 0, 0, 20, 1),
-                (120, 0, 0, 10, 1), (120, 0, 0, 20, 2), (120, 0, 0, 30, 2), (120, 0, 0, 40, 1), (120, 0, 0, 60, 1)])
-    assert got == want
+def _two_minutes(spark):
+    """Three vehicles near segment 33; one of them moves on, one also shows up on the other side."""
+    return R.valid_reports(reports_df(spark, [
+        report(5, 11, 20, seg=33), report(42, 11, 40, seg=33), report(65, 11, 55, seg=34),
+        report(59, 12, 90, seg=33), report(60, 13, 0, seg=33), report(61, 13, 70, dir=1, seg=33),
+    ]))
 
 
-def test_latest_average_velocity_counts_each_vehicle_once(spark):
-    rows = [report(0, 100, 30, seg=10), report(60, 100, 40, seg=10), report(120, 100, 50, seg=10),
-            report(0, 200, 60, seg=10)]
-    got = {r["window_end"]: r["lav"] for r in G.latest_average_velocity(R.valid_reports(reports_df(spark, rows))).collect()}
-    assert got == {60: 45.0, 120: 47.5, 180: 50.0, 240: 50.0, 300: 50.0, 360: 45.0, 420: 50.0}
+def test_vehicles_count_once_a_minute(spark):
+    got = bag(G.vehicle_counts(_two_minutes(spark)).collect())
+    assert got == bag([(60, 0, 0, 33, 2), (120, 0, 0, 33, 1), (120, 0, 0, 34, 1), (120, 0, 1, 33, 1)])
+
+
+def test_speeds_are_averaged_by_vehicle_first(spark):
+    valid = R.valid_reports(reports_df(spark, [
+        report(10, 5, 20, seg=71), report(40, 5, 40, seg=71), report(130, 6, 90, seg=71)]))
+    speeds = {(r["window_end"], r["vid"]): r["avg_spd"] for r in G.vehicle_mean_speeds(valid).collect()}
+    assert speeds == {**{(60 * m, 5): 30.0 for m in range(1, 6)}, **{(60 * m, 6): 90.0 for m in range(3, 8)}}
+    lav = {r["window_end"]: r["lav"] for r in G.latest_average_velocity(valid).collect()}
+    assert lav == {60: 30.0, 120: 30.0, 180: 60.0, 240: 60.0, 300: 60.0, 360: 90.0, 420: 90.0}
+    statistics = {r["window_end"]: (r["nov"], r["lav"]) for r in G.segment_statistics(valid).collect()}
+    assert statistics == {60: (1, 30.0), 180: (1, 60.0)}
+
+
+def test_expressway_load(spark):
+    got = {(r["xway"], r["minute"]): (r["n_reports"], r["n_vehicles"], r["n_standstill"])
+           for r in expressway_load(_two_minutes(spark)).collect()}
+    assert got == {(0, 0): (3, 2, 0), (0, 1): (3, 2, 1)}
+
+
+def test_statistics_shuffle_the_reports_once(spark):
+    # One exchange deals out reports by segment and vehicle, one brings the vehicles of a segment together.
+    plan = G.congestion_tolls(_two_minutes(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
 
 
 def test_exact_repeats_count_once_and_invalid_rows_are_ignored(spark):
@@ -182,15 +200,10 @@ def test_bucket_width_does_not_change_vehicle_results(spark):
     assert sum(results[0][1].values()) > 0
 
 
-def test_wall_clock_emit_and_response_times(spark):
-    import time
-
-    from tollway.functions.expressions import wall_clock_emit
-    from tollway.plans.tolling import response_times
-
-    start = int(time.time()) - 3
-    emit = spark.range(1).select(wall_clock_emit(start).alias("e")).first()["e"]
-    assert 3 <= emit <= 60
-    lines = spark.createDataFrame([("0,1,100,104,,0",), ("1,100,106,9",), ("3,10,20,1,17",), ("2,10,16,-1,5,0",)], "line string")
-    got = sorted((r["output_type"], r["response_time"], r["on_time"]) for r in response_times(lines).collect())
-    assert got == [(0, 4, True), (1, 6, False), (2, 6, False), (3, 10, True)]
+def test_response_times_against_their_limits(spark):
+    answers = spark.createDataFrame([(100, 105), (100, 106), (100, 111)], "time int, emit int")
+    got = response_times({"toll_notifications": answers, "daily_expenditures": answers}).collect()
+    assert sorted((r["output"], r["response_time"], r["on_time"]) for r in got) == [
+        ("daily_expenditures", 5, True), ("daily_expenditures", 6, True), ("daily_expenditures", 11, False),
+        ("toll_notifications", 5, True), ("toll_notifications", 6, False), ("toll_notifications", 11, False),
+    ]

@@ -8,16 +8,18 @@ checkpoints, and finally closes its open windows.
 import os
 import shutil
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.conftest import data
-from tests.helpers import bag
+from tests.helpers import bag, report
 from tollway import schema as S
 from tollway.operators import accounts as C
 from tollway.operators import segments as G
 from tollway.operators import tolls as T
 from tollway.operators.quality import drop_late_rows
+from tollway.operators.reports import valid_reports
 from tollway.plans.tolling import Tolling
 from tollway.sources import feed as FD
 from tollway.sources.tables import read_report_feed, read_toll_history
@@ -134,6 +136,55 @@ def test_history_totals_are_reused(spark, staged):
     assert bag(totals.collect()) == bag(C.daily_toll_totals(staged["history"]).collect())
 
 
+def _write(folder, name, rows, age):
+    """One source file, written ``age`` seconds after a fixed moment."""
+    os.makedirs(folder, exist_ok=True)
+    path = os.path.join(folder, name)
+    columns = list(zip(*rows))
+    types = [pa.int64() if c in S.LONG_REPORT_COLUMNS else pa.int32() for c in S.REPORT_COLUMNS]
+    pq.write_table(pa.table([pa.array(c, t) for c, t in zip(columns, types)], names=list(S.REPORT_COLUMNS)), path)
+    os.utime(path, (1_700_000_000 + age, 1_700_000_000 + age))
+
+
+def test_rows_as_late_as_allowed_count(spark, scratch):
+    source, work = f"{scratch}/source", f"{scratch}/work"
+    counts = lambda: RUN.run_windowed(spark, work, "vehicle_counts")
+    _write(source, "a.parquet", [report(3600, 1, 50, seg=5)], 0)
+    RUN.admit(spark, source, work, each_batch=counts)
+    _write(source, "b.parquet", [report(1800, 2, 50, seg=5), report(1801, 3, 50, seg=5), report(1799, 4, 50, seg=5)], 1)
+    RUN.admit(spark, source, work, each_batch=counts)
+    RUN.end_of_input(spark, work)
+    assert bag(counts().drop("batch").collect()) == bag([(1860, 0, 0, 5, 2), (3660, 0, 0, 5, 1)])
+
+
+def test_no_rows_after_the_close(spark, scratch):
+    source, work = f"{scratch}/source", f"{scratch}/work"
+    _write(source, "a.parquet", [report(60, 1, 50), report(90, 1, 50, seg=1)], 0)
+    RUN.admit(spark, source, work, with_horizon=True)
+    RUN.end_of_input(spark, work, with_horizon=True)
+    before = bag(RUN.horizon_stage(work).read(spark, "toll_notifications").collect())
+    RUN.admit(spark, source, work, with_horizon=True)  # nothing new: no error
+    _write(source, "b.parquet", [report(120, 1, 50, seg=2)], 1)
+    with pytest.raises(Exception, match="was closed"):
+        RUN.admit(spark, source, work, with_horizon=True)
+    assert bag(RUN.horizon_stage(work).read(spark, "toll_notifications").collect()) == before
+    assert sum(before.values()) == 2
+
+
+@pytest.mark.parametrize("ages", [range(6), [3, 0, 5, 1, 4, 2], [0] * 6])
+def test_file_times_do_not_matter(spark, scratch, ages):
+    table = pq.read_table(os.path.join(data("sf0.001"), "car_reports.parquet"))
+    step = -(-table.num_rows // 6)
+    source, work = f"{scratch}/source", f"{scratch}/work"
+    for i, age in enumerate(ages):
+        _write(source, f"part-{i}.parquet", list(zip(*(c.to_pylist() for c in table.slice(i * step, step).columns))), age)
+    counts = lambda: RUN.run_windowed(spark, work, "vehicle_counts", DELAY)
+    RUN.admit(spark, source, work, DELAY, max_files_per_trigger=2, each_batch=counts)
+    RUN.end_of_input(spark, work, DELAY)
+    expected = drop_late_rows(spark.read.schema(S.REPORT_SCHEMA).parquet(source), DELAY)
+    assert bag(counts().drop("batch").collect()) == bag(G.vehicle_counts(valid_reports(expected)).collect())
+
+
 def test_single_file_with_many_late_rows(spark):
     from tollway import jobs
     from tollway.streaming.admission import DEFAULT_DELAY

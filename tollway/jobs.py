@@ -9,22 +9,29 @@ wrote, read back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tollway.functions.expressions import valid_report_condition
 from tollway.operators import accidents as A
 from tollway.operators import accounts as C
 from tollway.operators import quality as Q
 from tollway.operators import reports as R
 from tollway.operators import segments as G
 from tollway.operators import tolls as T
+from tollway.operators import travel as V
+from tollway.plans import end_of_day as E
 from tollway.plans import tolling as P
 from tollway.plans import accounts_upsert as U
 from tollway.session import run_folder
 from tollway.sources import csv as CSV
 from tollway.sources import feed as FD
 from tollway.streaming import feed as FS
+from tollway.streaming import quality as SQ
 from tollway.streaming import runs as RUN
-from tollway.sources.tables import read_car_reports, read_report_feed, read_toll_history, table_path
+from tollway.streaming.horizon import HorizonStage
+from tollway.sources.tables import read_car_reports, read_report_feed, read_speed_history, read_toll_history, table_path
 
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +77,7 @@ def standstill_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean and quarantine tables, and return the clean one."""
     out = run_folder(spark, "clean_reports")
-    R.write_clean_reports(_reports(spark, data_dir), f"{out}/clean", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/clean")
+    return R.write_clean_reports(_reports(spark, data_dir), out)
 
 
 # Format conversion --------------------------------------------------------
@@ -196,6 +202,21 @@ def vehicle_account_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.upsert_all_hours(spark, _reports(spark, data_dir), out)
 
 
+def travel_time_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    speeds = read_speed_history(spark, table_path(data_dir, "speed_history"))
+    return V.travel_time_estimates(_reports(spark, data_dir), speeds)
+
+
+def account_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.account_settlement(_reports(spark, data_dir), run_folder(spark, "account-settlement"))
+
+
+def toll_history_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the next day's toll history and return it."""
+    out = run_folder(spark, "toll-history")
+    return E.write_next_history(_history(spark, data_dir), _staged_job(spark, data_dir).charges, out)
+
+
 # Whole job and its lines -------------------------------------------------
 
 def result_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,6 +232,12 @@ def tolling_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.read_lines(spark, out)
 
 
+def feed_tolling_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the batch job on the raw text feed and return the lines written."""
+    feed = read_report_feed(spark, table_path(data_dir, "report_feed"))
+    return P.run_feed_job(feed, _history(spark, data_dir), run_folder(spark, "feed-job"))
+
+
 def result_sink_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the lines twice into one folder (the second replaces the first); read back."""
     out = run_folder(spark, "result_lines")
@@ -220,7 +247,8 @@ def result_sink_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def response_time_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.response_times(_staged_job(spark, data_dir).result_lines())
+    """How far the stream's answers lag behind the records, against their limits."""
+    return _run_horizon(spark, data_dir, "response-times", _history(spark, data_dir)).response_times(spark)
 
 
 # Data quality and dashboards --------------------------------------------
@@ -234,7 +262,7 @@ def report_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.approx_distinct_vehicles(_job(spark, data_dir).valid)
+    return Q.approx_distinct_vehicles(_reports(spark, data_dir).where(valid_report_condition()))
 
 
 # Raw feed ----------------------------------------------------------------
@@ -242,8 +270,7 @@ def approx_distinct_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the feed, write good rows, quarantine and counts; return the good rows."""
     out = run_folder(spark, "report_feed_ingest")
-    FD.write_feed_ingest(read_report_feed(spark, table_path(data_dir, "report_feed")), out)
-    return spark.read.parquet(f"{out}/good")
+    return FD.good_records(FD.write_feed_ingest(read_report_feed(spark, table_path(data_dir, "report_feed")), out))
 
 
 # Streams ------------------------------------------------------------------
@@ -256,19 +283,34 @@ def _stream_work(spark: SparkSession, name: str) -> str:
     return run_folder(spark, f"stream-{name}")
 
 
+# Input files that a stream takes at a time.
+STREAM_FILES = 32
+
+
+def _admitted_stream(spark: SparkSession, data_dir: str, work: str, query: Callable[[], DataFrame]) -> DataFrame:
+    """Run ``query`` after each admitted micro-batch and at the end of input; return all it emitted."""
+    RUN.admit(spark, table_path(data_dir, "car_reports"), work, max_files_per_trigger=STREAM_FILES, each_batch=query)
+    RUN.end_of_input(spark, work)
+    return query().drop("batch")
+
+
 def _windowed_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     work = _stream_work(spark, name)
-    RUN.admit(spark, table_path(data_dir, "car_reports"), work)
-    RUN.end_of_input(spark, work)
-    return RUN.run_windowed(spark, work, name).drop("batch")
+    return _admitted_stream(spark, data_dir, work, lambda: RUN.run_windowed(spark, work, name))
 
 
 def _horizon_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    history = _history(spark, data_dir) if name == "lines" else None
+    return _run_horizon(spark, data_dir, name, history).read(spark, name)
+
+
+def _run_horizon(spark: SparkSession, data_dir: str, name: str, history: DataFrame | None) -> HorizonStage:
+    """Run the per-vehicle stream to the end of its input."""
     work = _stream_work(spark, name)
-    history = _history(spark, data_dir) if name in ("daily_expenditures", "lines") else None
-    RUN.admit(spark, table_path(data_dir, "car_reports"), work, history=history, with_horizon=True)
+    RUN.admit(spark, table_path(data_dir, "car_reports"), work, max_files_per_trigger=STREAM_FILES,
+              history=history, with_horizon=True)
     RUN.end_of_input(spark, work, with_horizon=True, history=history)
-    return RUN.horizon_stage(work).read(spark, name)
+    return RUN.horizon_stage(work)
 
 
 def stream_vehicle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,10 +346,12 @@ def stream_segment_tolls(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_accident_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts from a watermarked stream-stream join of admitted reports and accident zones."""
     work = _stream_work(spark, "accident_notifications")
-    RUN.admit(spark, table_path(data_dir, "car_reports"), work)
-    RUN.end_of_input(spark, work)
-    RUN.run_windowed(spark, work, "accident_zones")
-    return RUN.run_accident_alerts(spark, work).drop("batch")
+
+    def alerts() -> DataFrame:
+        RUN.run_windowed(spark, work, "accident_zones")
+        return RUN.run_accident_alerts(spark, work)
+
+    return _admitted_stream(spark, data_dir, work, alerts)
 
 
 def stream_toll_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,9 +369,8 @@ def stream_account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_expenditures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expenditure answers from the stream-static join over admitted requests."""
     work = _stream_work(spark, "daily_expenditures")
-    RUN.admit(spark, table_path(data_dir, "car_reports"), work)
-    RUN.end_of_input(spark, work)
-    return RUN.run_expenditure_answers(spark, work, _history(spark, data_dir)).drop("batch")
+    history = _history(spark, data_dir)
+    return _admitted_stream(spark, data_dir, work, lambda: RUN.run_expenditure_answers(spark, work, history))
 
 
 def tolling_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,6 +378,13 @@ def tolling_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _horizon_stream(spark, data_dir, "lines")
 
 
+def stream_result_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admitted, late and repeated rows per minute, counted in each micro-batch."""
+    work = _stream_work(spark, "result-quality")
+    RUN.admit(spark, table_path(data_dir, "car_reports"), work, max_files_per_trigger=STREAM_FILES, with_counts=True)
+    return SQ.minute_totals(spark, f"{work}/counts")
+
+
 def stream_report_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     work = _stream_work(spark, "report_feed_ingest")
     FS.run_feed_stream(spark, table_path(data_dir, "report_feed"), work)

@@ -28,9 +28,11 @@ def valid_reports(reports: DataFrame) -> DataFrame:
     """Distinct valid position reports, all 15 fields kept.
 
     The filter runs before the de-duplication so that it is pushed into the
-    Parquet scan and invalid rows never reach the shuffle.
+    Parquet scan and invalid rows never reach the shuffle.  Rows are dealt out
+    by segment and vehicle: that serves the de-duplication, since equal rows
+    agree on them, and the per-vehicle statistics that follow it.
     """
-    return reports.where(valid_report_condition()).dropDuplicates()
+    return reports.where(valid_report_condition()).repartition(*S.LOCATION, "vid").dropDuplicates()
 
 
 def position_reports(reports: DataFrame) -> DataFrame:
@@ -97,32 +99,15 @@ def classify_records(reports: DataFrame) -> DataFrame:
     return reports.dropDuplicates().withColumn("disposition", disposition)
 
 
-def clean_reports(reports: DataFrame) -> DataFrame:
-    """Distinct valid reports and type 2 / 3 requests, all 15 fields."""
-    return classify_records(reports).where(F.col("disposition") == "clean").select(*S.REPORT_COLUMNS)
+def write_clean_reports(reports: DataFrame, path: str) -> DataFrame:
+    """Write the classified records once, a folder per disposition; return the clean ones.
 
-
-def quarantined_reports(reports: DataFrame) -> DataFrame:
-    """Distinct invalid type 0 rows and junk-type rows, with a ``reason``."""
-    return (
-        classify_records(reports)
-        .where(~F.col("disposition").isin("clean", "dropped"))
-        .withColumnRenamed("disposition", "reason")
-    )
-
-
-def write_clean_reports(reports: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write the clean table and the quarantine table (with reasons), replacing both.
-
-    The classified records are checkpointed once so that the two writes do not
-    each recompute the de-duplication shuffle.
+    The other folders but ``dropped`` are the quarantine, with the reason as
+    their name.
     """
-    classified = classify_records(reports).checkpoint(eager=True)
-    (classified.where(F.col("disposition") == "clean").select(*S.REPORT_COLUMNS)
-     .write.mode("overwrite").parquet(clean_path))
-    (classified.where(~F.col("disposition").isin("clean", "dropped"))
-     .withColumnRenamed("disposition", "reason")
-     .write.mode("overwrite").parquet(quarantine_path))
+    classify_records(reports).write.mode("overwrite").partitionBy("disposition").parquet(path)
+    written = reports.sparkSession.read.schema(f"{reports.schema.toDDL()}, disposition string").parquet(path)
+    return written.where(F.col("disposition") == "clean").select(*S.REPORT_COLUMNS)
 
 
 CLEAN_REPORTS_SQL = """SELECT * FROM (SELECT DISTINCT * FROM car_reports)

@@ -33,11 +33,6 @@ BUCKET = "_bucket"
 LOWEST_BUCKET = -(1 << 31)
 
 
-def vehicle_window() -> Window:
-    """Each vehicle's rows in notification order (whole vehicle; for small inputs)."""
-    return Window.partitionBy("vid").orderBy(*NOTIFICATION_ORDER)
-
-
 def _bucketed(df: DataFrame, bucket_seconds: int) -> DataFrame:
     return df.withColumn(BUCKET, F.coalesce(floor_div("time", bucket_seconds), F.lit(LOWEST_BUCKET)))
 

@@ -132,8 +132,9 @@ def stage_valid_by_hour(valid: DataFrame, out: str) -> DataFrame:
     recomputing the de-duplication over the whole table.
     """
     path = f"{out}/_valid"
-    valid.withColumn("hour", floor_div("time", HOUR)).write.mode("overwrite").partitionBy("hour").parquet(path)
-    return valid.sparkSession.read.parquet(path)
+    by_hour = valid.withColumn("hour", floor_div("time", HOUR))
+    by_hour.write.mode("overwrite").partitionBy("hour").parquet(path)
+    return valid.sparkSession.read.schema(by_hour.schema).parquet(path)
 
 
 def hour_context(staged: DataFrame, hour: int) -> DataFrame:

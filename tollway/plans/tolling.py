@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import argparse
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,9 @@ from tollway.operators import accounts as C
 from tollway.operators import reports as R
 from tollway.operators import segments as G
 from tollway.operators import tolls as T
-from tollway.session import run_folder, tolling_session
+from tollway.session import scratch_folder, tolling_session
+from tollway.sources.csv import read_reports_csv, read_toll_history_csv
+from tollway.sources.feed import bad_lines, good_records, write_feed_ingest
 from tollway.sources.sinks import read_lines, write_lines
 from tollway.sources.tables import read_car_reports, read_toll_history
 
@@ -167,17 +169,37 @@ def result_lines(
 
 def run_tolling_job(
     spark: SparkSession, reports_path: str, history_path: str, output_path: str,
-    work_dir: str | None = None, single_file: bool = False,
+    work_dir: str | None = None, file_format: str = "parquet",
 ) -> None:
     """Read both inputs, compute every output and write the lines, replacing ``output_path``.
 
-    ``work_dir`` holds the job's intermediate tables; by default a fresh
-    folder below the session's checkpoint folder.
+    With ``file_format`` ``csv`` both inputs are headerless CSV files.
+    ``work_dir`` keeps the job's intermediate tables; without it they lie below
+    the session's checkpoint folder and are removed at the end.
     """
     if work_dir is None:
-        work_dir = run_folder(spark, "tolling-job-work")
-    job = Tolling(read_car_reports(spark, reports_path), read_toll_history(spark, history_path), work=work_dir)
-    write_lines(job.result_lines(), output_path, single_file=single_file)
+        with scratch_folder(spark, "tolling-job-work") as folder:
+            return run_tolling_job(spark, reports_path, history_path, output_path, folder, file_format)
+    if file_format == "csv":
+        reports, history = read_reports_csv(spark, reports_path), read_toll_history_csv(spark, history_path)
+    else:
+        reports, history = read_car_reports(spark, reports_path), read_toll_history(spark, history_path)
+    write_lines(Tolling(reports, history, work=work_dir).result_lines(), output_path)
+
+
+def run_feed_job(feed: DataFrame, history: DataFrame, output_path: str) -> DataFrame:
+    """The whole job from raw text lines; returns the result lines written.
+
+    Result lines go to ``lines`` and unusable input lines to ``quarantine``
+    below ``output_path``, replacing both.  No other files stay.
+    """
+    spark = feed.sparkSession
+    with scratch_folder(spark, "feed-job-work") as work:
+        parsed = write_feed_ingest(feed, f"{work}/feed")
+        bad_lines(parsed).write.mode("overwrite").parquet(f"{output_path}/quarantine")
+        job = Tolling(good_records(parsed).select(*S.REPORT_COLUMNS), history, work=work)
+        write_lines(job.result_lines(), f"{output_path}/lines")
+    return read_lines(spark, f"{output_path}/lines")
 
 
 def write_and_read_back(spark: SparkSession, lines: DataFrame, output_path: str) -> DataFrame:
@@ -186,42 +208,34 @@ def write_and_read_back(spark: SparkSession, lines: DataFrame, output_path: str)
     return read_lines(spark, output_path)
 
 
-def response_times(lines: DataFrame) -> DataFrame:
-    """Check each answer line's response time (emit minus time) against its limit.
+def response_times(answers: dict[str, DataFrame]) -> DataFrame:
+    """Check each answer's response time, ``emit`` minus ``time``, against its limit.
 
+    ``answers`` holds outputs of the job by name, each with an ``emit`` column.
     Limits: 5 s for toll notifications, accident alerts and balances, 10 s for
-    daily expenditures.  Columns: ``output_type, time, emit, response_time,
-    limit, on_time, line``.
+    daily expenditures.  Columns: ``output, time, emit, response_time, limit,
+    on_time``.
     """
-    parts = F.split("line", ",")
-    limits = F.create_map(*[x for k, v in sorted(S.RESPONSE_LIMITS.items()) for x in (F.lit(k), F.lit(v))])
-    out_type = parts.getItem(0).cast("int")
-    # Toll notifications carry the vehicle id before the time.
-    first = F.when(out_type == 0, F.lit(2)).otherwise(F.lit(1))
-    return (
-        lines.select(
-            out_type.alias("output_type"),
-            F.element_at(parts, first + 1).cast("int").alias("time"),
-            F.element_at(parts, first + 2).cast("int").alias("emit"),
-            "line",
+    checked = [
+        df.select(
+            F.lit(name).alias("output"), "time", "emit", (F.col("emit") - F.col("time")).alias("response_time"),
+            F.lit(S.RESPONSE_LIMITS[name]).alias("limit"),
         )
-        .withColumn("response_time", F.col("emit") - F.col("time"))
-        .withColumn("limit", limits[F.col("output_type")])
-        .withColumn("on_time", F.col("response_time") <= F.col("limit"))
-        .select("output_type", "time", "emit", "response_time", "limit", "on_time", "line")
-    )
+        for name, df in answers.items()
+    ]
+    return reduce(DataFrame.unionByName, checked).withColumn("on_time", F.col("response_time") <= F.col("limit"))
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Batch congestion-tolling job")
-    parser.add_argument("--reports", required=True, help="car_reports Parquet table")
-    parser.add_argument("--history", required=True, help="toll_history Parquet table")
+    parser.add_argument("--reports", required=True, help="record table: files of 15-field records")
+    parser.add_argument("--history", required=True, help="toll history: files of vid, day, xway, toll")
     parser.add_argument("--output", required=True, help="text output folder (replaced)")
     parser.add_argument("--work", help="folder for intermediate tables (default: below spark.checkpoint.dir)")
-    parser.add_argument("--single-file", action="store_true", help="write one output file")
+    parser.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="of both inputs; CSV without header")
     args = parser.parse_args(argv)
     spark = tolling_session("tolling-job")
-    run_tolling_job(spark, args.reports, args.history, args.output, args.work, args.single_file)
+    run_tolling_job(spark, args.reports, args.history, args.output, args.work, args.format)
 
 
 if __name__ == "__main__":

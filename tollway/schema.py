@@ -33,6 +33,8 @@ TOLL_HISTORY_SCHEMA = T.StructType(
     ]
 )
 
+SPEED_HISTORY_SCHEMA = "obs_id bigint, xway int, dir int, seg int, week int, dow int, hour int, spd int"
+
 FEED_SCHEMA = T.StructType(
     [
         T.StructField("line_no", T.LongType(), False),
@@ -68,5 +70,7 @@ TOLL_MIN_VEHICLES = 50
 TOLL_MAX_LAV = 40
 LAV_DECIMALS = 6
 
-# Response-time limits, in seconds, by output type.
-RESPONSE_LIMITS = {0: 5, 1: 5, 2: 5, 3: 10}
+# Response-time limits, in seconds, by output.
+RESPONSE_LIMITS = {
+    "toll_notifications": 5, "accident_notifications": 5, "account_balances": 5, "daily_expenditures": 10,
+}

@@ -11,18 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from tollway import schema as S
 
 
-def read_reports_csv(spark: SparkSession, path: str, mode: str = "FAILFAST") -> DataFrame:
-    """Records as 15 comma-separated integers per line, no header."""
+def csv_options(reader, mode: str = "FAILFAST"):
+    """A batch or stream reader, set up for headerless records."""
     return (
-        spark.read.schema(S.REPORT_SCHEMA)
-        .option("header", "false")
+        reader.option("header", "false")
         .option("mode", mode)
         .option("ignoreLeadingWhiteSpace", "true")
         .option("ignoreTrailingWhiteSpace", "true")
-        .csv(path)
     )
 
 
+def read_reports_csv(spark: SparkSession, path: str, mode: str = "FAILFAST") -> DataFrame:
+    """Records as 15 comma-separated integers per line, no header."""
+    return csv_options(spark.read.schema(S.REPORT_SCHEMA), mode).csv(path)
+
+
 def read_toll_history_csv(spark: SparkSession, path: str, mode: str = "FAILFAST") -> DataFrame:
     """Toll history as ``vid,day,xway,toll`` lines, no header; keys may repeat."""
     return (

@@ -18,15 +18,16 @@ from pyspark.sql import functions as F
 
 from tollway import schema as S
 
-# Java regular expressions; \z anchors at the very end, where $ would also
+# White space stripped from the ends of lines and of fields.
+LINE_EDGES = " \t\r\n"
+FIELD_EDGES = " \t"
+# A Java regular expression; \z anchors at the very end, where $ would also
 # match before a trailing line terminator.
-LINE_EDGES = r"^[ \t\r\n]+|[ \t\r\n]+\z"
-FIELD_EDGES = r"^[ \t]+|[ \t]+\z"
 INTEGER = r"^-?[0-9]+\z"
 
 
 def _typed_field(raw: Column, dtype: str) -> Column:
-    field = F.regexp_replace(raw, FIELD_EDGES, "")
+    field = F.btrim(raw, F.lit(FIELD_EDGES))
     return F.when(field.rlike(INTEGER), field.try_cast(dtype))
 
 
@@ -37,7 +38,7 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     unless the line is good, and the raw text is kept only for lines that
     are not good (the quarantine needs it; good lines live on as fields).
     """
-    stripped = F.regexp_replace(F.col("line"), LINE_EDGES, "")
+    stripped = F.btrim("line", F.lit(LINE_EDGES))
     parts = F.split(stripped, ",", -1)
     fields = [
         _typed_field(F.get(parts, F.lit(i)), "bigint" if name in S.LONG_REPORT_COLUMNS else "int").alias(name)
@@ -68,19 +69,15 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == "bad").select("line_no", "file", "line")
 
 
-def write_feed_ingest(feed: DataFrame, out: str) -> None:
-    """Parse the feed once and write ``good``, ``quarantine`` and ``counts`` below ``out``.
+def write_feed_ingest(feed: DataFrame, out: str) -> DataFrame:
+    """Parse the feed and write every line once, in a folder per status; return what was written.
 
-    The parsed lines are written once, partitioned by status; the good table
-    and the quarantine are then partition-pruned reads of that single pass.
+    :func:`good_records`, :func:`bad_lines` and :func:`feed_counts` of the
+    result read only the folders they need.
     """
-    parsed_path = f"{out}/parsed"
-    parse_feed(feed).write.mode("overwrite").partitionBy("status").parquet(parsed_path)
-    spark = feed.sparkSession
-    parsed = spark.read.parquet(parsed_path)
-    good_records(parsed).write.mode("overwrite").parquet(f"{out}/good")
-    bad_lines(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
-    feed_counts(parsed).write.mode("overwrite").parquet(f"{out}/counts")
+    parsed = parse_feed(feed)
+    parsed.write.mode("overwrite").partitionBy("status").parquet(out)
+    return feed.sparkSession.read.schema(parsed.schema).parquet(out)
 
 
 def feed_counts(parsed: DataFrame) -> DataFrame:

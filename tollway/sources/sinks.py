@@ -6,16 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_lines(lines: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write a one-column ``line`` DataFrame as text files, replacing ``path``.
-
-    Output is written in parallel, one file per partition; ``single_file``
-    coalesces to one writer for small outputs that a person will open.
-    """
-    out = lines.select(F.col("line").cast("string").alias("value"))
-    if single_file:
-        out = out.coalesce(1)
-    out.write.mode("overwrite").text(path)
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write a one-column ``line`` DataFrame as text files, one per partition, replacing ``path``."""
+    lines.select(F.col("line").cast("string").alias("value")).write.mode("overwrite").text(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

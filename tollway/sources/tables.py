@@ -29,6 +29,11 @@ def read_toll_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(S.TOLL_HISTORY_SCHEMA).parquet(path)
 
 
+def read_speed_history(spark: SparkSession, path: str) -> DataFrame:
+    """Mean speeds measured in earlier weeks, by segment and hour."""
+    return spark.read.schema(S.SPEED_HISTORY_SCHEMA).parquet(path)
+
+
 def read_report_feed(spark: SparkSession, path: str) -> DataFrame:
     """Raw text feed: ``line_no, file, line``."""
     return spark.read.schema(S.FEED_SCHEMA).parquet(path)

@@ -25,7 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tollway import schema as S
 from tollway.functions.expressions import floor_div
 from tollway.operators.quality import flag_late
-from tollway.streaming.fs import committed, path_exists, stream_location
+from tollway.sources.csv import csv_options
+from tollway.streaming.fs import committed, path_exists, stream_location, written_in_name_order
 
 # Rows older than this many seconds below the newest earlier row are late.
 DEFAULT_DELAY = 1800
@@ -58,6 +59,8 @@ def admit_batch(df: DataFrame, batch_id: int, staging: str, delay: int) -> bool:
     target = f"{rows_path(staging)}/batch={batch_id}"
     if committed(spark, target):
         return False
+    if committed(spark, f"{rows_path(staging)}/batch={END_BATCH}") and not df.isEmpty():
+        raise ValueError(f"the input staged in {staging} was closed; start a new work folder for more rows")
     prior = previous_max(spark, staging, batch_id)
     batch_max = df.agg(F.max("time")).first()[0]
     spark.createDataFrame([(batch_max,)], "max_time int").write.mode("overwrite").parquet(
@@ -71,19 +74,32 @@ def admit_batch(df: DataFrame, batch_id: int, staging: str, delay: int) -> bool:
     return True
 
 
-def source_stream(spark: SparkSession, source_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The record table read as a stream, with each row's stored position."""
+def source_stream(spark: SparkSession, source_path: str, max_files_per_trigger: int | None = None,
+                  file_format: str = "parquet") -> DataFrame:
+    """The record table read as a stream, with each row's stored position.
+
+    Spark takes files by modification time, while the stored order is that of
+    their names.  The limit on files applies only where both orders agree;
+    else one micro-batch takes all files, and puts them in order itself.
+    """
     folder, name = stream_location(spark, source_path)
     reader = spark.readStream.schema(S.REPORT_SCHEMA)
     if name is not None:
         reader = reader.option("pathGlobFilter", name)
-    if max_files_per_trigger:
+    if max_files_per_trigger and written_in_name_order(spark, folder):
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder).select(
-        *S.REPORT_COLUMNS,
-        F.col("_metadata.file_path").alias("src_file"),
-        F.col("_metadata.row_index").alias("src_row"),
-    )
+    rows = csv_options(reader).csv(folder) if file_format == "csv" else reader.parquet(folder)
+    row = F.col("_metadata.file_block_start" if file_format == "csv" else "_metadata.row_index")
+    return rows.select(*S.REPORT_COLUMNS, F.col("_metadata.file_path").alias("src_file"), row.alias("src_row"))
+
+
+def numbered_in_blocks(rows: DataFrame) -> DataFrame:
+    """Text rows in stored order by ``src_row``, which comes as the start of their block.
+
+    A task reads a block's rows in order, and counts fewer rows than the block has bytes.
+    """
+    counted = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return rows.withColumn("src_row", F.col("src_row") + counted)
 
 
 def start_admission(
@@ -95,6 +111,7 @@ def start_admission(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     after_batch: Callable[[DataFrame, int], None] | None = None,
+    file_format: str = "parquet",
 ) -> StreamingQuery:
     """Start the admission query; ``after_batch`` runs once a micro-batch is admitted.
 
@@ -102,11 +119,11 @@ def start_admission(
     stops; otherwise it keeps polling for new files.
     """
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        admit_batch(df, batch_id, staging, delay)
+        admit_batch(numbered_in_blocks(df) if file_format == "csv" else df, batch_id, staging, delay)
         if after_batch is not None:
             after_batch(df, batch_id)
 
-    writer = source_stream(spark, source_path, max_files_per_trigger).writeStream.foreachBatch(on_batch)
+    writer = source_stream(spark, source_path, max_files_per_trigger, file_format).writeStream.foreachBatch(on_batch)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -135,9 +152,3 @@ def close_input(spark: SparkSession, staging: str, delay: int = DEFAULT_DELAY) -
     )
     hb.write.mode("overwrite").partitionBy("hour").parquet(f"{rows_path(staging)}/batch={END_BATCH}")
 
-
-def read_staged(spark: SparkSession, staging: str) -> DataFrame:
-    """All admitted rows (batch table), end-of-input marker excluded."""
-    return (spark.read.parquet(rows_path(staging))
-            .where(F.col("batch") != END_BATCH)
-            .select(*S.REPORT_COLUMNS))

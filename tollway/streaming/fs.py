@@ -29,3 +29,12 @@ def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         return p.getParent().toString(), p.getName()
     return path, None
+
+
+def written_in_name_order(spark: SparkSession, folder: str) -> bool:
+    """Whether each file of ``folder`` is newer than all files whose names come before its own."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)
+    times = [t for _, t in sorted((f.getPath().getName(), f.getModificationTime()) for f in files)]
+    return all(a < b for a, b in zip(times, times[1:]))

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollway import schema as S
@@ -33,7 +33,7 @@ from tollway.operators import accounts as C
 from tollway.operators import reports as R
 from tollway.operators import tolls as T
 from tollway.plans.accounts_upsert import CONTEXT_SECONDS, advance_accounts
-from tollway.plans.tolling import result_lines
+from tollway.plans.tolling import response_times, result_lines
 from tollway.streaming.admission import DEFAULT_DELAY, END_BATCH, rows_path, staged_max
 from tollway.streaming.fs import committed, path_exists
 
@@ -164,6 +164,21 @@ class HorizonStage:
             return spark.read.text(f"{self.out}/lines").select(F.col("value").alias("line"))
         return spark.read.parquet(f"{self.out}/{name}").drop("batch")
 
+    def response_times(self, spark: SparkSession) -> DataFrame:
+        """How long after its record each answer came, on the clock of the records.
+
+        ``emit`` is the newest record time that the stream had admitted when it
+        gave the answer, so it shows how far answers lag behind the traffic.
+        """
+        seen = spark.read.parquet(f"{self.staging}/maxes").select("batch", "max_time")
+        last = spark.createDataFrame([(END_BATCH, None)], "batch bigint, max_time int")
+        so_far = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        newest = seen.where(F.col("batch") != END_BATCH).unionByName(last).select(
+            "batch", F.max("max_time").over(so_far).alias("emit"))  # a row per micro-batch
+        return response_times({
+            name: spark.read.parquet(f"{self.out}/{name}").join(newest, "batch") for name in S.RESPONSE_LIMITS
+        })
+
 
 def _max_through(spark: SparkSession, staging: str, batch_id: int) -> int | None:
     maxes = f"{staging}/maxes"

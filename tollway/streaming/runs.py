@@ -12,6 +12,7 @@ jobs started from :mod:`tollway.jobs`)::
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from tollway.streaming import windows as W
 from tollway.streaming.admission import DEFAULT_DELAY, close_input, start_admission
 from tollway.streaming.fs import committed
 from tollway.streaming.horizon import HorizonStage
+from tollway.streaming.quality import count_batch
 
 
 def staging_dir(work: str) -> str:
@@ -40,11 +42,17 @@ def admit(
     max_files_per_trigger: int | None = None,
     history: DataFrame | None = None,
     with_horizon: bool = False,
+    each_batch: Callable[[], object] | None = None,
+    file_format: str = "parquet",
+    with_counts: bool = False,
 ) -> None:
     """Admit what the source holds now (and advance the horizon stage if asked); then stop.
 
+    ``with_counts`` adds each micro-batch's admitted, late and repeated rows to
+    ``<work>/counts``.  ``each_batch`` runs after each admitted micro-batch.  Run the windowed
+    queries there, and each holds no more than one micro-batch of new rows.
     Calling it again later resumes from the checkpoint and admits only new
-    input files.
+    input files; after :func:`end_of_input` new rows are an error.
     """
     stage = horizon_stage(work, delay) if with_horizon else None
     if stage is not None and history is not None:
@@ -53,10 +61,14 @@ def admit(
     def after(df: DataFrame, batch_id: int) -> None:
         if stage is not None:
             stage.step(df.sparkSession, batch_id)
+        if with_counts:
+            count_batch(df.sparkSession, staging_dir(work), f"{work}/counts", batch_id)
+        if each_batch is not None:
+            each_batch()
 
     q = start_admission(
         spark, source_path, staging_dir(work), f"{work}/checkpoints/admission", delay,
-        max_files_per_trigger=max_files_per_trigger, after_batch=after if stage is not None else None,
+        max_files_per_trigger=max_files_per_trigger, after_batch=after, file_format=file_format,
     )
     q.awaitTermination()
 
@@ -72,10 +84,9 @@ def end_of_input(spark: SparkSession, work: str, delay: int = DEFAULT_DELAY, wit
         stage.finish(spark)
 
 
-def run_windowed(spark: SparkSession, work: str, name: str, delay: int = DEFAULT_DELAY,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+def run_windowed(spark: SparkSession, work: str, name: str, delay: int = DEFAULT_DELAY) -> DataFrame:
     """Run the windowed query ``name`` over what is staged now; return its output so far."""
-    staged = W.staged_stream(spark, staging_dir(work), delay, max_files_per_trigger)
+    staged = W.staged_stream(spark, staging_dir(work), delay)
     out = f"{work}/windowed/{name}"
     q = W.write_append(W.build(name, staged), out, f"{work}/checkpoints/windowed-{name}")
     q.awaitTermination()
@@ -127,19 +138,23 @@ def main(argv: list[str] | None = None) -> None:
     checkpoint.  The result lines accumulate in ``<work>/horizon/lines``.
     """
     from tollway.session import tolling_session
+    from tollway.sources.csv import read_toll_history_csv
     from tollway.sources.tables import read_toll_history
 
     parser = argparse.ArgumentParser(description="Congestion-tolling stream")
-    parser.add_argument("--reports", required=True, help="car_reports Parquet file or folder of files")
-    parser.add_argument("--history", required=True, help="toll_history Parquet table (static)")
+    parser.add_argument("--reports", required=True, help="file or folder of 15-field records")
+    parser.add_argument("--history", required=True, help="toll history (static)")
+    parser.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="of both inputs; CSV without header")
     parser.add_argument("--work", required=True, help="work folder on shared storage: staging, checkpoints, outputs")
     parser.add_argument("--delay", type=int, default=DEFAULT_DELAY, help="seconds after which a row is late")
     parser.add_argument("--max-files-per-trigger", type=int, default=None)
     parser.add_argument("--close", action="store_true", help="the input has ended: close every open window")
     args = parser.parse_args(argv)
     spark = tolling_session("tolling-stream")
-    history = read_toll_history(spark, args.history)
-    admit(spark, args.reports, args.work, args.delay, args.max_files_per_trigger, history=history, with_horizon=True)
+    read_history = read_toll_history_csv if args.format == "csv" else read_toll_history
+    history = read_history(spark, args.history)
+    admit(spark, args.reports, args.work, args.delay, args.max_files_per_trigger, history=history, with_horizon=True,
+          file_format=args.format)
     if args.close:
         end_of_input(spark, args.work, args.delay, with_horizon=True, history=history)
 

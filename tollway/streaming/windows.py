@@ -1,11 +1,15 @@
 """Watermarked window aggregations over the admitted rows.
 
 Event time is ``ts = timestamp_seconds(time + ORIGIN)``; the origin shift keeps
-the first second of the run away from the Unix epoch.  The watermark delay
-equals the admission delay: every admitted row is at most that much older
-than the newest row before it, so the watermark never drops an admitted row,
-and a window is emitted once, in append mode, as soon as no admitted row can
-still fall into it.
+the first second of the run away from the Unix epoch.  Every
+admitted row is at most the admission delay older than the newest row before
+it.  The watermark lags one second more, because Spark also drops rows exactly
+at the watermark; so it never drops an admitted row, and a window is emitted
+once, in append mode, as soon as no admitted row can still fall into it.
+
+The staged files carry no time order among themselves.  A query must therefore
+take all files of an admitted micro-batch at once, which it does when it runs
+after each of them without a limit of its own.
 
 Spark does not run ``count_distinct`` on a stream; distinct counts are two
 chained aggregations instead (per vehicle, then per location), which is
@@ -31,17 +35,13 @@ STAGED_SCHEMA = "type int, time int, vid bigint, spd int, xway int, lane int, di
                 "batch bigint, hour int"
 
 
-def staged_stream(spark: SparkSession, staging: str, delay: int = DEFAULT_DELAY,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+def staged_stream(spark: SparkSession, staging: str, delay: int = DEFAULT_DELAY) -> DataFrame:
     """Admitted rows as a watermarked stream with event time ``ts``."""
-    reader = spark.readStream.schema(STAGED_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return (
-        reader.parquet(rows_path(staging))
+        spark.readStream.schema(STAGED_SCHEMA).parquet(rows_path(staging))
         .select(*S.REPORT_COLUMNS)
         .withColumn("ts", F.timestamp_seconds(F.col("time") + F.lit(ORIGIN)))
-        .withWatermark("ts", f"{delay} seconds")
+        .withWatermark("ts", f"{delay + 1} seconds")
     )
 
 
