@@ -8,5 +8,4 @@ from tollway.functions.expressions import (
     minute_of,
     round_lav,
     valid_report_condition,
-    wall_clock_emit,
 )

@@ -74,7 +74,3 @@ def format_lav(col: Column | str = "lav") -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return F.when(c.isNotNull(), F.format_string("%.6f", c)).otherwise(F.lit(""))
 
-
-def wall_clock_emit(start_epoch_seconds: int) -> Column:
-    """Emit time as whole wall-clock seconds since the job started."""
-    return (F.unix_seconds(F.current_timestamp()) - F.lit(start_epoch_seconds)).cast("int")

@@ -24,6 +24,7 @@ from tollway import schema as S
 from tollway.functions.expressions import floor_div
 from tollway.operators import tolls as T
 from tollway.plans.tolling import Tolling
+from tollway.session import scratch_folder
 
 HOUR = 3600
 # Seconds before an hour whose reports decide the tolls and zones in force at its start.
@@ -70,7 +71,8 @@ def advance_accounts(valid: DataFrame, accounts: DataFrame | None, start: int |
     quotes = quotes.withColumn("carry", F.lit(False))
     timeline = quotes
     if accounts is not None:
-        carry = accounts.select(
+        # Vehicles without a report in the range stay as they are.
+        carry = accounts.join(quotes.select("vid").distinct(), "vid", "left_semi").select(
             F.col("last_time").alias("time"), "vid",
             F.lit(None).cast("int").alias("spd"), F.lit(None).cast("int").alias("lane"),
             F.lit(None).cast("int").alias("xway"), F.lit(None).cast("int").alias("dir"),
@@ -148,8 +150,9 @@ def upsert_hour(spark: SparkSession, staged: DataFrame, out: str, hour: int, pre
     ``staged`` is the output of :func:`stage_valid_by_hour`.
     """
     accounts = spark.read.parquet(snapshot_path(out, previous_hour)) if previous_hour is not None else None
-    merged = merge_hour(hour_context(staged, hour), accounts, hour, work=f"{out}/_work/hour={hour}")
-    merged.write.mode("overwrite").parquet(snapshot_path(out, hour))
+    with scratch_folder(spark, "account-upsert") as work:
+        merged = merge_hour(hour_context(staged, hour), accounts, hour, work=work)
+        merged.write.mode("overwrite").parquet(snapshot_path(out, hour))
 
 
 def upsert_all_hours(spark: SparkSession, reports: DataFrame, out: str) -> DataFrame:

@@ -152,8 +152,7 @@ def result_lines(
     * ``3,time,emit,qid,expenditure`` per expenditure answer.
 
     ``emit`` defaults to the record's own ``time``, which makes the output
-    repeatable; pass :func:`~tollway.functions.expressions.wall_clock_emit`
-    to stamp real emission times.
+    repeatable.
     """
     e = emit if emit is not None else F.col("time")
     c = F.col

@@ -34,6 +34,7 @@ from tollway.operators import reports as R
 from tollway.operators import tolls as T
 from tollway.plans.accounts_upsert import CONTEXT_SECONDS, advance_accounts
 from tollway.plans.tolling import response_times, result_lines
+from tollway.session import scratch_folder
 from tollway.streaming.admission import DEFAULT_DELAY, END_BATCH, rows_path, staged_max
 from tollway.streaming.fs import committed, path_exists
 
@@ -102,11 +103,18 @@ class HorizonStage:
             self._commit(spark, batch_id, prev_h, prev_h, state_batch)
             return True
 
+        with scratch_folder(spark, "tolling-span") as work:
+            self._advance(spark, batch_id, prev_h, h, state_batch, work)
+        self._commit(spark, batch_id, prev_h, h, batch_id)
+        return True
+
+    def _advance(self, spark: SparkSession, batch_id: int, prev_h: int | None, h: int, state_batch: int | None, work: str) -> None:
+        """Write the span's outputs and the accounts after it; ``work`` holds intermediate tables."""
         staged = self._span_rows(spark, batch_id, prev_h, h)
         accounts = (spark.read.parquet(f"{self.out}/_accounts/batch={state_batch}")
                     if state_batch is not None else None)
         valid = R.valid_reports(staged)
-        step = advance_accounts(valid, accounts, prev_h, h, work=f"{self.out}/_work/batch={batch_id}")
+        step = advance_accounts(valid, accounts, prev_h, h, work=work)
 
         def in_span(col: str, df: DataFrame) -> DataFrame:
             c = F.col(col)
@@ -139,8 +147,6 @@ class HorizonStage:
             lines.select(F.col("line").alias("value")).write.mode("overwrite").text(
                 f"{self.out}/lines/batch={batch_id}")
         step.accounts.write.mode("overwrite").parquet(f"{self.out}/_accounts/batch={batch_id}")
-        self._commit(spark, batch_id, prev_h, h, batch_id)
-        return True
 
     def _span_rows(self, spark: SparkSession, batch_id: int, prev_h: int | None, h: int) -> DataFrame:
         """Admitted rows up to this micro-batch in ``[prev_h - context, h)``, pruned by hour."""
