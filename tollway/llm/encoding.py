@@ -13,7 +13,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 #: Distinct words remembered between batches.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 #: New words handed to the tokenizer as one text.
 JOINED = 200

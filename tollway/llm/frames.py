@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tollway.session import checkpoint_root
 
 #: Bytes of text turned into Python objects at a time.
-PIECE = 8 << 20
+PIECE = 2 << 20
 
 #: Rows up to which a table of a few numbers per row is broadcast.
 SMALL = 200_000

@@ -25,7 +25,7 @@ SPACE = "▁"  # how vocabularies write a space
 UNKNOWN = 10.0
 
 #: Distinct words remembered between batches.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 
 def vocabulary_of(path: str) -> list[tuple[str, float]]:

@@ -33,7 +33,7 @@ REASONS = 3
 LEAST = 0.2
 
 #: Words whose score is remembered between batches.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 _RESULT = "struct<score:double, spans:array<struct<start:bigint, end:bigint>>>"
 
