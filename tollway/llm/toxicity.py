@@ -198,27 +198,31 @@ def toxic_beginnings(found: Words, toxic: np.ndarray) -> set[str]:
 
     Candidates are at least RATIO times as frequent in toxic texts as in clean ones.
     """
+    texts_with = (toxic == 1).sum()
+    # Of ten thousand harmless beginnings, about one is in so many texts that all happen to be toxic.
+    least = max(2, 0.03 * texts_with, np.log(10_000) / np.log(len(toxic) / texts_with))
     in_toxic = toxic[found.text] == 1
-    counts = [np.bincount(found.which[x], minlength=len(found.words)) for x in (~in_toxic, in_toxic)]
-    uses: list[Counter[str]] = [Counter(), Counter()]
-    parts = [_beginnings(x) for x in found.words]
-    for use, count in zip(uses, counts):
-        for i in np.flatnonzero(count).tolist():
-            for part in parts[i]:
-                use[part] += int(count[i])
+    times = np.bincount(found.which[in_toxic], minlength=len(found.words))
+    uses: Counter[str] = Counter()
+    for i in np.flatnonzero(times).tolist():
+        for part in _beginnings(found.words[i]):
+            uses[part] += int(times[i])
+    uses = Counter({x: n for x, n in uses.items() if n >= least})
+    times = np.bincount(found.which[~in_toxic], minlength=len(found.words))
+    clean_uses: Counter[str] = Counter()
+    for i in np.flatnonzero(times).tolist():
+        for part in _beginnings(found.words[i]) & uses.keys():
+            clean_uses[part] += int(times[i])
     rate = RATIO * in_toxic.sum() / max(1, (~in_toxic).sum())
-    likely = {x for x, n in uses[1].items() if n > 1 and n >= rate * (uses[0][x] + 1)}
+    likely = {x for x, n in uses.items() if n >= rate * (clean_uses[x] + 1)}
+    parts = {i: some for i, x in enumerate(found.words) if (some := _beginnings(x) & likely)}
     texts: list[dict[str, set[int]]] = [defaultdict(set), defaultdict(set)]
     pairs = np.unique(found.which.astype(np.int64) * len(toxic) + found.text)
     for word, text in zip((pairs // len(toxic)).tolist(), (pairs % len(toxic)).tolist()):
-        for part in parts[word]:
-            if part in likely:
-                texts[toxic[text]][part].add(text)
+        for part in parts.get(word, ()):
+            texts[toxic[text]][part].add(text)
     left, clean = texts[1], texts[0]
-    texts_with = (toxic == 1).sum()
     price = texts_with / max(1, len(toxic) - texts_with)
-    # Of ten thousand harmless beginnings, about one is in so many texts that all happen to be toxic.
-    least = max(2, 0.03 * texts_with, np.log(10_000) / np.log(len(toxic) / texts_with))
     wanted = np.where(toxic == 1, REASONS, 0)
     chosen: set[str] = set()
     while left:
