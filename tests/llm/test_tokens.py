@@ -5,11 +5,13 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
+from sentencepiece import sentencepiece_model_pb2 as model_format
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tests.llm.rows import ODD, documents, texts
-from tollway.llm import packing, token_counts, token_files
+from tollway.llm import packing, queries, token_counts, token_files
 from tollway.llm.encoding import Encoder
 
 
@@ -143,6 +145,27 @@ def test_token_counts_of_odd_rows(spark):
     assert token_counts.token_counts(docs.limit(0), vocabularies()["ties"]).count() == 0
 
 
+@pytest.mark.parametrize("extra", [False, True])
+def test_bpe_counts_are_those_of_sentencepiece(extra):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as source:
+        spec = model_format.ModelProto.FromString(source.read())
+    spec.normalizer_spec.remove_extra_whitespaces = extra
+    counter = token_counts.BpeCounter(spec.SerializeToString())
+    assert counter.by_word != extra
+    plain = sentencepiece.SentencePieceProcessor(model_proto=spec.SerializeToString())
+    contents = scrambled(3000, 3) + texts(50) + [x or "" for x in ODD] + ["the government", "<s> a </s><unk>", "a ", " a", "a\0b"]
+    for some in (contents[:1000], contents[1000:], contents[:10], []):
+        assert counter.of_texts(pa.array(some, pa.string())).tolist() == [len(x) for x in plain.encode(some)]
+
+
+def test_documents_have_the_tokens_of_the_model_file(spark, scratch):
+    contents = ["government", "The government's  own\n\nwords", None, "", *texts(20)]
+    documents(spark, contents).write.parquet(f"{scratch}/documents.parquet")
+    plain = sentencepiece.SentencePieceProcessor(model_file=queries.tokenizer_file("piece_bpe_32k.model"))
+    got = {r.doc_id: r.n_tokens for r in queries.document_token_counts(spark, scratch).collect()}
+    assert got == {i: len(plain.encode(x or "")) for i, x in enumerate(contents)} and got[0] == 1
+
+
 def test_checksums_read_the_ids_as_stored(spark, byte_level):
     row = packing.pack(documents(spark, ["some words"]), byte_level).select("ids", F.crc32("ids").alias("sum")).first()
     assert row["sum"] == zlib.crc32(np.array(ids_of(byte_level, ["some words"])[0] + [0], "<u4").tobytes())

@@ -113,6 +113,6 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many tokens every document has under a unigram vocabulary of 32,000 pieces."""
-    vocabulary = token_counts.vocabulary_of(tokenizer_file("piece_bpe_32k.model"))
-    return token_counts.token_counts(_table(spark, sf_dir, "documents"), vocabulary)
+    """How many tokens every document has under a BPE model of 32,000 pieces."""
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as source:
+        return token_counts.bpe_token_counts(_table(spark, sf_dir, "documents"), source.read())

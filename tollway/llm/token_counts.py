@@ -1,13 +1,15 @@
-"""Token counts of a unigram tokenizer, without producing the tokens.
+"""Token counts of sentencepiece tokenizers, keeping no tokens.
 
-An Aho-Corasick automaton finds every vocabulary piece in a word.  Going through the
+BPE models merge pieces in the order of their ranks; sentencepiece does that once for
+every distinct word.  For unigram vocabularies, whose scores are log-probabilities, an
+Aho-Corasick automaton finds every vocabulary piece in a word.  Going through the
 matches by their end, dynamic programming keeps, for each position, the best score of
 any way to get there and how many pieces that way has.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -16,7 +18,9 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import sentencepiece_model_pb2 as model_format
 
+from tollway.llm.encoding import words_at_spaces
 from tollway.llm.frames import pieces
 
 SPACE = "▁"  # how vocabularies write a space
@@ -29,24 +33,41 @@ REMEMBERED = 300_000
 
 
 def vocabulary_of(path: str) -> list[tuple[str, float]]:
-    """The pieces of a sentencepiece model file with their scores, in the order of their ids."""
+    """The pieces of a sentencepiece model file with their scores, in the order of their ids.
+
+    The scores of a BPE model are ranks of merges; `bpe_token_counts` counts with those.
+    """
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     return [(model.id_to_piece(i), model.get_score(i)) for i in range(len(model))]
 
 
 def token_counts(docs: DataFrame, vocabulary: list[tuple[str, float]], key: str = "doc_id", text: str = "text") -> DataFrame:
-    """`key` and `n_tokens` of every document.
+    """`key` and `n_tokens` of every document under a unigram vocabulary.
 
     Each space starts a new word, and one is put before the text if it has none.
     Characters that no piece covers count as their bytes if the vocabulary has the 256
     byte pieces, else a run of them counts as one.  A null or empty text has no tokens;
     repeated rows are returned as often as they occur; other columns are ignored.
     """
+    return _counts(docs, lambda: Counter(vocabulary), key, text)
+
+
+def bpe_token_counts(docs: DataFrame, model: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """`key` and `n_tokens` of every document under a BPE model, given as its file's contents.
+
+    The counts equal those of sentencepiece's own encoding of the whole text, without
+    marks for its start and end.  A null text has no tokens; repeated rows are returned
+    as often as they occur; other columns are ignored.
+    """
+    return _counts(docs, lambda: BpeCounter(model), key, text)
+
+
+def _counts(docs: DataFrame, new_counter: Callable[[], Counter | BpeCounter], key: str, text: str) -> DataFrame:
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = None
         for batch in batches:
             for piece in pieces(batch):
-                counter = counter or Counter(vocabulary)
+                counter = counter or new_counter()
                 yield pa.RecordBatch.from_arrays([piece["id"], pa.array(counter.of_texts(piece["text"]))], ["id", "n_tokens"])
 
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
@@ -109,3 +130,41 @@ class Counter:
             count.append(pieces)
             strange.append(unknown)
         return count[-1]
+
+
+class BpeCounter:
+    """Counts tokens of texts, encoding every distinct word once if the model allows it."""
+
+    def __init__(self, model: bytes) -> None:
+        spec = model_format.ModelProto.FromString(model)
+        self.by_word = cuts_at_spaces(spec)
+        if self.by_word:
+            spec.normalizer_spec.add_dummy_prefix = False  # words come with their space
+        self.processor = sentencepiece.SentencePieceProcessor(model_proto=spec.SerializeToString())
+        self.known: dict[str, int] = {}
+
+    def of_texts(self, texts: pa.Array) -> np.ndarray:
+        """Tokens of each text."""
+        texts = texts.fill_null("").cast(pa.large_string())
+        words, per_text = texts, np.ones(len(texts), np.int64)
+        if self.by_word:
+            space = pc.if_else(pc.equal(texts, ""), "", " ").cast(pa.large_string())
+            words, per_text = words_at_spaces(pc.binary_join_element_wise(space, texts, pa.scalar("", pa.large_string())))
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        if len(self.known) > (REMEMBERED if self.by_word else 0):
+            self.known = {}
+        new = [x for x in distinct if x not in self.known]
+        self.known.update(zip(new, map(len, self.processor.encode(new, num_threads=1))))
+        counts = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
+        total = np.append(0, np.cumsum(counts[coded.indices.to_numpy()]))
+        return np.diff(total[np.append(0, np.cumsum(per_text))])
+
+
+def cuts_at_spaces(spec: model_format.ModelProto) -> bool:
+    """Whether a model leaves texts as they are and never joins a space to the word before it."""
+    form = spec.normalizer_spec
+    return (
+        form.add_dummy_prefix and form.escape_whitespaces and not form.remove_extra_whitespaces and not form.precompiled_charsmap
+        and not spec.trainer_spec.treat_whitespace_as_suffix and not any(SPACE in x.piece.lstrip(SPACE) for x in spec.pieces)
+    )
