@@ -45,6 +45,16 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix(docs.limit(0), (3, 1, 2), 1.5, 4).count() == 0
 
 
+def test_mix_cuts_one_document_of_a_source_and_keeps_its_lines(spark):
+    contents = [f"  a{i}\n\nb\tc  d\n" + "\n ".join(f"w{k}" for k in range(i % 50)) + " \n" for i in range(9000)]
+    docs = documents(spark, contents)
+    for share in (0.3, 1.5):
+        rows = mixing.mix(docs, (3, 1, 2), share, 4).collect()
+        cut = [r for r in rows if r.text != contents[r.doc_id]]
+        assert len({r.source for r in cut}) == len(cut) > 0
+        assert all(contents[r.doc_id].startswith(r.text) and r.text == r.text.rstrip() for r in cut)
+
+
 LISTED = [("org", "/", "allow"), ("Example.ORG", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"), ("com", "/fr/", "block"), (None, "/", "block")]
 
 

@@ -1,8 +1,9 @@
 """Mix the sources of a corpus to target weights.
 
 The documents of a source fall into blocks at random.  A source's target says how many
-whole passes over its blocks the mix takes, and which further blocks in random order;
-the last of these is taken in part, so that the words taken meet the target.  The drawn
+whole passes over its blocks the mix takes, and which further blocks in random order.
+Of the last of these it takes whole documents in random order, and the first words of the
+one that crosses the target.  The drawn
 blocks of all sources are then dealt out to the output shards by a splitting tree: the
 shards are halved again and again, and each half gets a random share of every source's
 blocks, drawn from the multivariate hypergeometric distribution.  That deals exactly as
@@ -15,9 +16,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tollway.llm.frames import saved
+
 #: Blocks of a source.
 BLOCKS = 1024
 
@@ -26,9 +29,12 @@ MAX_SOURCES = 1000
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: A word with the white space after it, and before it at the start of a text.
+SPACED_WORD = r"(?:^[\x20\x09-\x0D]+)?[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
+
 _PLAN = pa.schema([
     ("plan_source", pa.string()), ("plan_block", pa.int64()), ("source_size", pa.int64()), ("target", pa.float64()),
-    ("draws", pa.list_(pa.struct([("copy", pa.int32()), ("shard", pa.int32()), ("part", pa.float64())]))),
+    ("draws", pa.list_(pa.struct([("copy", pa.int32()), ("shard", pa.int32()), ("left", pa.int64())]))),
 ])
 
 
@@ -64,37 +70,56 @@ def draw(docs: DataFrame, weights: Sequence[float], share: float, shards: int, s
     each time that the mix takes the document, the `shard` it goes to and how many of
     its `words`.  An input column of the same name is replaced.  The sources in order,
     null last, weigh `weights`, over and over; they share `share` times the words of the
-    corpus, and none is taken more than twice.  Texts without words, null ones too, are
+    corpus, and none is taken more than twice.  At most one document of a source is taken
+    in part.  Texts without words, null ones too, are
     drawn like others and take no words; repeated rows are drawn together.
     """
     own = {"size", "source_size", "target", "takes"} - {key, text, source}
-    sized = docs.drop(*own).withColumns({
-        "size": F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long"),
-        "plan_block": F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(BLOCKS)),
-        "plan_source": F.col(source).cast("string"),
-    })
+    placed = docs.drop(*own).withColumns({"plan_order": F.xxhash64(F.lit(seed), F.col(key)), "plan_source": F.col(source).cast("string")})
+    placed = placed.withColumn("plan_block", F.pmod("plan_order", F.lit(BLOCKS)))
+    size = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    sized = placed.withColumn("size", size)
     blocks = sized.groupBy("plan_source", "plan_block").agg(F.sum("size").alias("words"))
     found = blocks.limit(BLOCKS * MAX_SOURCES + 1).toArrow()
     if found.num_rows > BLOCKS * MAX_SOURCES:
         raise ValueError(f"over {MAX_SOURCES} sources; merge small ones first")
     plan = docs.sparkSession.createDataFrame(_plan(found, weights, share, shards, seed))
-    both = sized.join(F.broadcast(plan), sized.plan_source.eqNullSafe(plan.plan_source) & (sized.plan_block == plan.plan_block))
-    words = lambda d: F.when(d.part < 1, F.round(d.part * F.col("size"))).otherwise(F.col("size")).cast("long")
+    last = plan.select("plan_source", "plan_block", F.array_max("draws.left").alias("left")).where("left IS NOT NULL")
+    cuts = _cuts(_in_blocks(placed, F.broadcast(last)).select("plan_source", "plan_order", "left", size.alias("words")))
+    plan = plan.join(cuts, plan.plan_source.eqNullSafe(cuts.cut_source), "left")
+    both = _in_blocks(sized, F.broadcast(plan))
+    at_cut = F.when(F.col("plan_order") == F.col("cut"), F.round(F.col("size") * F.col("cut_share"))).otherwise(0)
+    words = lambda d: F.when(d.left.isNull() | (F.col("plan_order") < F.col("cut")), F.col("size")).otherwise(at_cut).cast("long")
     takes = F.transform("draws", lambda d: F.struct(d.copy.alias("copy"), d.shard.alias("shard"), words(d).alias("words")))
     return both.select(*[sized[x] for x in sized.columns if not x.startswith("plan_")], "source_size", "target", takes.alias("takes"))
 
 
+def _in_blocks(docs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The documents of the given blocks, with the blocks' other columns."""
+    both = docs.join(blocks, docs.plan_source.eqNullSafe(blocks.plan_source) & (docs.plan_block == blocks.plan_block))
+    return both.drop(blocks.plan_source, blocks.plan_block)
+
+
+def _cuts(docs: DataFrame) -> DataFrame:
+    """For each source, at which document of its last block the target is met, and the share taken of it."""
+    each = docs.groupBy("plan_source", "plan_order", "left").agg(F.sum("words").alias("words"))
+    before = F.sum("words").over(Window.partitionBy("plan_source").orderBy("plan_order")) - F.col("words")
+    crossing = each.withColumn("before", before).where("before < left AND before + words >= left")
+    return saved(crossing.select(F.col("plan_source").alias("cut_source"), F.col("plan_order").alias("cut"), ((F.col("left") - F.col("before")) / F.col("words")).alias("cut_share")))
+
+
 def mix(docs: DataFrame, weights: Sequence[float], share: float, shards: int, seed: int = 0, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """The mixed corpus: the documents' own columns, one partition per shard in random order.
 
     A document taken twice gives two rows; of one taken in part the first words are
-    kept, with single spaces between them.  A take without words gives a row only if the
+    kept, with the white space between them.  A take without words gives a row only if the
     text has none to begin with.
     """
     drawn = draw(docs.select(F.struct("*").alias("row"), F.col(key).alias("doc_id"), F.col(text).alias("text"), F.col(source).alias("source")), weights, share, shards, seed)
     each = drawn.select("row", "size", F.explode("takes").alias("take")).where("take.words > 0 OR size = 0")
     whole = F.col("row")[text]
-    first = F.array_join(F.slice(F.regexp_extract_all(whole, F.lit(WORD), F.lit(0)), 1, F.col("take.words").cast("int")), " ")
+    first = F.array_join(F.slice(F.regexp_extract_all(whole, F.lit(SPACED_WORD), F.lit(0)), 1, F.col("take.words").cast("int")), "")
+    first = F.rtrim(first, F.lit(" \t\n\v\f\r"))
     cut = F.when(F.col("take.words") < F.col("size"), first).otherwise(whole)
     dealt = each.repartitionById(shards, F.col("take.shard"))
     order = F.xxhash64(F.lit(seed), F.col("row")[key], F.col("take.copy"))
@@ -114,20 +139,20 @@ def _plan(blocks: pa.Table, weights: Sequence[float], share: float, shards: int,
     for name, size, target in zip(names, sizes, wanted):
         present = rng.permutation(np.flatnonzero(words[name] >= 0))
         passes = min(int(target // size), 2) if size else 1
-        draws = [(block, copy, 1.0) for copy in range(passes) for block in present]
+        draws = [(block, copy, None) for copy in range(passes) for block in present]
         left = target - passes * size
         for block in present:
             if left < 0.5:
                 break
             if count := words[name][block]:
-                draws.append((block, passes, min(1.0, left / count)))
+                draws.append((block, passes, int(left + 0.5) if left < count else None))
                 left -= count
         drawn.append([draws[i] for i in rng.permutation(len(draws))])
     quotas = deal(np.array([len(x) for x in drawn], np.int64), shards, rng) if names else np.zeros((shards, 0), np.int64)
     rows = []
     for i, (name, draws) in enumerate(zip(names, drawn)):
         by_block: dict[int, list[dict]] = {int(x): [] for x in np.flatnonzero(words[name] >= 0)}
-        for (block, copy, part), shard in zip(draws, np.repeat(np.arange(shards), quotas[:, i]).tolist()):
-            by_block[int(block)].append({"copy": copy, "shard": shard, "part": part})
+        for (block, copy, rest), shard in zip(draws, np.repeat(np.arange(shards), quotas[:, i]).tolist()):
+            by_block[int(block)].append({"copy": copy, "shard": shard, "left": rest})
         rows += [{"plan_source": name, "plan_block": k, "source_size": sizes[i], "target": float(wanted[i]), "draws": v} for k, v in by_block.items()]
     return pa.Table.from_pylist(rows, _PLAN)
