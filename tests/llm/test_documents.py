@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.rows import ODD, documents, texts
 from tollway.llm import mixing, quality, rules, toxicity, url_filter
@@ -55,6 +56,22 @@ def test_mix_cuts_one_document_of_a_source_and_keeps_its_lines(spark):
         assert all(contents[r.doc_id].startswith(r.text) and r.text == r.text.rstrip() for r in cut)
 
 
+def test_mix_of_more_sources_than_the_driver_plans(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_SOURCES", 0)
+    monkeypatch.setattr(mixing, "PER_TASK", 100)
+    contents = texts(900, 30) + ODD
+    docs = documents(spark, contents).withColumn("source", F.when(F.col("doc_id") % 41 > 0, F.concat(F.lit("s"), F.col("doc_id") % 41)))
+    drawn = mixing.draw(docs, (3, 1, 2), 1.5, 4).toPandas()
+    assert sorted(drawn.doc_id) == list(range(len(contents)))
+    drawn["taken"] = drawn.takes.map(lambda x: sum(t["words"] for t in x))
+    by_source = drawn.assign(source=drawn.source.fillna("~")).groupby("source").agg({"size": "sum", "target": "max", "taken": "sum"})
+    want = mixing.targets(by_source["size"], [(3, 1, 2)[i % 3] for i in range(41)], 1.5 * by_source["size"].sum())
+    assert by_source.target.tolist() == pytest.approx(want.tolist())
+    assert (by_source.taken - by_source.target).abs().max() <= 0.5
+    shards = Counter(t["shard"] for takes in drawn.takes for t in takes)
+    assert len(shards) == 4 and max(shards.values()) < 1.2 * min(shards.values())
+
+
 LISTED = [("org", "/", "allow"), ("Example.ORG", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"), ("com", "/fr/", "block"), (None, "/", "block")]
 
 

@@ -24,9 +24,12 @@ from tollway.llm.frames import saved
 #: Blocks of a source.
 BLOCKS = 1024
 
-#: Sources up to which the blocks' sizes are planned with; merge small sources beyond it.
+#: Full sources up to which the driver plans all blocks; beyond it tasks plan some sources each.
 MAX_SOURCES = 1000
 
+#: Blocks that one such task plans, about.
+PER_TASK = 100 * BLOCKS
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 #: A word with the white space after it, and before it at the start of a text.
@@ -79,15 +82,19 @@ def draw(docs: DataFrame, weights: Sequence[float], share: float, shards: int, s
     placed = placed.withColumn("plan_block", F.pmod("plan_order", F.lit(BLOCKS)))
     size = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
     sized = placed.withColumn("size", size)
-    blocks = sized.groupBy("plan_source", "plan_block").agg(F.sum("size").alias("words"))
-    found = blocks.limit(BLOCKS * MAX_SOURCES + 1).toArrow()
-    if found.num_rows > BLOCKS * MAX_SOURCES:
-        raise ValueError(f"over {MAX_SOURCES} sources; merge small ones first")
-    plan = docs.sparkSession.createDataFrame(_plan(found, weights, share, shards, seed))
+    blocks = saved(sized.groupBy("plan_source", "plan_block").agg(F.sum("size").alias("words")))
+    totals = blocks.groupBy("plan_source").agg(F.sum("words").alias("source_size"), F.count("*").alias("blocks")).toArrow()
+    goals = docs.sparkSession.createDataFrame(_goals(totals, weights, share))
+    aimed = blocks.join(goals, blocks.plan_source.eqNullSafe(goals.plan_source)).drop(goals.plan_source)
+    if sum(totals["blocks"].to_pylist()) <= BLOCKS * MAX_SOURCES:
+        plan, marked = docs.sparkSession.createDataFrame(_plan(aimed.toArrow(), shards, seed)), F.broadcast
+    else:
+        types = "plan_source string, plan_block long, source_size long, target double, draws array<struct<copy: int, shard: int, left: long>>"
+        plan, marked = saved(aimed.groupBy("task").applyInArrow(lambda some: _plan(some, shards, seed), types)), lambda frame: frame
     last = plan.select("plan_source", "plan_block", F.array_max("draws.left").alias("left")).where("left IS NOT NULL")
-    cuts = _cuts(_in_blocks(placed, F.broadcast(last)).select("plan_source", "plan_order", "left", size.alias("words")))
+    cuts = _cuts(_in_blocks(placed, marked(last)).select("plan_source", "plan_order", "left", size.alias("words")))
     plan = plan.join(cuts, plan.plan_source.eqNullSafe(cuts.cut_source), "left")
-    both = _in_blocks(sized, F.broadcast(plan))
+    both = _in_blocks(sized, marked(plan))
     at_cut = F.when(F.col("plan_order") == F.col("cut"), F.round(F.col("size") * F.col("cut_share"))).otherwise(0)
     words = lambda d: F.when(d.left.isNull() | (F.col("plan_order") < F.col("cut")), F.col("size")).otherwise(at_cut).cast("long")
     takes = F.transform("draws", lambda d: F.struct(d.copy.alias("copy"), d.shard.alias("shard"), words(d).alias("words")))
@@ -126,17 +133,28 @@ def mix(docs: DataFrame, weights: Sequence[float], share: float, shards: int, se
     return dealt.sortWithinPartitions(order).select(*[(cut if x == text else F.col("row")[x]).alias(x) for x in docs.columns])
 
 
-def _plan(blocks: pa.Table, weights: Sequence[float], share: float, shards: int, seed: int) -> pa.Table:
-    """For each block of each source, what is drawn of it."""
+def _goals(totals: pa.Table, weights: Sequence[float], share: float) -> pa.Table:
+    """Size and target of each source, and which task may plan it."""
+    rows = sorted(totals.to_pylist(), key=lambda x: (x["plan_source"] is None, x["plan_source"] or ""))
+    sizes = [x["source_size"] for x in rows]
+    wanted = targets(sizes, [weights[i % len(weights)] for i in range(len(rows))], share * sum(sizes))
+    tasks = np.cumsum([x["blocks"] for x in rows], dtype=np.int64) // PER_TASK
+    columns = [pa.array([x["plan_source"] for x in rows], pa.string()), pa.array(sizes, pa.int64()), pa.array(wanted, pa.float64()), pa.array(tasks, pa.int64())]
+    return pa.table(columns, ["plan_source", "source_size", "target", "task"])
+
+
+def _plan(blocks: pa.Table, shards: int, seed: int) -> pa.Table:
+    """For each block of some whole sources, what is drawn of it."""
     words: dict[str | None, np.ndarray] = {}
-    for name, block, count in zip(*(blocks[x].to_pylist() for x in ("plan_source", "plan_block", "words"))):
+    aims: dict[str | None, tuple[int, float]] = {}
+    for name, block, count, *aim in zip(*(blocks[x].to_pylist() for x in ("plan_source", "plan_block", "words", "source_size", "target"))):
         words.setdefault(name, np.full(BLOCKS, -1))[block] = count
+        aims[name] = tuple(aim)
     names = sorted(words, key=lambda x: (x is None, x or ""))
-    sizes = [int(words[x].clip(0).sum()) for x in names]
-    wanted = targets(sizes, [weights[i % len(weights)] for i in range(len(names))], share * sum(sizes))
-    rng = np.random.default_rng(seed)
+    rng = np.random.default_rng([seed, *blocks["task"][:1].to_pylist()])
     drawn = []
-    for name, size, target in zip(names, sizes, wanted):
+    for name in names:
+        size, target = aims[name]
         present = rng.permutation(np.flatnonzero(words[name] >= 0))
         passes = min(int(target // size), 2) if size else 1
         draws = [(block, copy, None) for copy in range(passes) for block in present]
@@ -154,5 +172,5 @@ def _plan(blocks: pa.Table, weights: Sequence[float], share: float, shards: int,
         by_block: dict[int, list[dict]] = {int(x): [] for x in np.flatnonzero(words[name] >= 0)}
         for (block, copy, rest), shard in zip(draws, np.repeat(np.arange(shards), quotas[:, i]).tolist()):
             by_block[int(block)].append({"copy": copy, "shard": shard, "left": rest})
-        rows += [{"plan_source": name, "plan_block": k, "source_size": sizes[i], "target": float(wanted[i]), "draws": v} for k, v in by_block.items()]
+        rows += [{"plan_source": name, "plan_block": k, "source_size": aims[name][0], "target": aims[name][1], "draws": v} for k, v in by_block.items()]
     return pa.Table.from_pylist(rows, _PLAN)
