@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.rows import ODD, documents, texts
-from tollway.llm import mixing, quality, rules, toxicity, url_filter
+from tollway.llm import mixing, quality, queries, rules, toxicity, url_filter
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -101,6 +101,16 @@ def test_urls_get_the_longest_entry(spark):
     assert url_filter.filter_urls(pages.limit(0), listed).count() == 0
 
 
+def test_unwanted_hosts_count_where_no_entry_fits(spark, scratch):
+    urls = {  # made-up addresses
+        "http://m.casino-win.example.com/en/1": "block", "http://casino-win.example.com/fr/1": "allow", "http://adult-x.example.net": "block",
+        "http://casino-win.example.org/en/2": "allow", "http://my-casino-win.example.com/en/1": "allow", "http://plain.example.net/en/1": "allow",
+    }
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{scratch}/pages.parquet")
+    got = {r.page_id: r.verdict for r in queries.url_verdicts(spark, scratch).collect()}
+    assert got == dict(enumerate(urls.values()))
+
+
 def test_false_hits_of_a_crowded_filter_are_removed(spark, monkeypatch):
     monkeypatch.setattr(url_filter, "MAX_BLOCKS", 1)
     listed = spark.createDataFrame([(f"h{i}.net", "/", "block") for i in range(0, 2000, 2)], "host string, path string, verdict string")

@@ -31,18 +31,22 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return _lower(F.regexp_extract(rest, "^[^/?#]*", 0)), F.regexp_extract(rest, "^[^/?#]*([^?#]*)", 1)
 
 
-def filter_urls(pages: DataFrame, listed: DataFrame, unlisted: str = "allow", key: str = "page_id", url: str = "url") -> DataFrame:
+def filter_urls(pages: DataFrame, listed: DataFrame, unlisted: str = "allow", key: str = "page_id", url: str = "url", further: DataFrame | None = None) -> DataFrame:
     """One row per page: `key`, `host`, `path`, `rule` and `verdict`.
 
     `listed` has `host`, `path` (a prefix) and `verdict`.  The longest entry that covers
     the page gives the verdict and, as host and path together, the `rule`; of an entry
-    listed twice the smallest verdict counts.  Pages that no entry covers, null and
+    listed twice the smallest verdict counts.  `further` has entries of the same form for
+    the pages that none of `listed` covers.  Pages that no entry covers, null and
     malformed URLs among them, get the verdict `unlisted` and a null rule.  Repeated
     pages are returned as often as they occur; other columns are ignored.
     """
-    entries = listed.where("host IS NOT NULL AND path IS NOT NULL").select(_lower(F.col("host")).alias("host"), "path", "verdict")
-    entries = entries.groupBy("host", "path").agg(F.min("verdict").alias("verdict"))
-    entries = saved(entries.select(F.concat("host", "path").alias("rule"), F.size(F.split("host", r"\.")).alias("labels"), F.length("path").alias("length"), "verdict"))
+    listed = listed.select("host", "path", "verdict", F.lit(True).alias("first"))
+    if further is not None:
+        listed = listed.union(further.select("host", "path", "verdict", F.lit(False)))
+    entries = listed.where("host IS NOT NULL AND path IS NOT NULL").select(_lower(F.col("host")).alias("host"), "path", "verdict", "first")
+    entries = entries.groupBy("host", "path", "first").agg(F.min("verdict").alias("verdict"))
+    entries = saved(entries.select(F.concat("host", "path").alias("rule"), F.size(F.split("host", r"\.")).alias("labels"), F.length("path").alias("length"), "verdict", "first"))
     shapes = [(r.labels, r.length) for r in entries.select("labels", "length").distinct().collect()]  # few: labels by prefix lengths
     host, path = host_and_path(F.col(url))
     rows = pages.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), host.alias("host"), path.alias("path"))
@@ -58,8 +62,8 @@ def filter_urls(pages: DataFrame, listed: DataFrame, unlisted: str = "allow", ke
     may_hit = _filter_of(entries)
     some = rows.withColumn("lookups", lookups)
     some = some.withColumn("lookups", may_hit("lookups", F.transform("lookups", _first), F.transform("lookups", _second)))
-    found = some.withColumn("rule", F.explode_outer("lookups")).join(if_small(entries.select("rule", "verdict")), "rule", "left")
-    covering = F.when(F.col("verdict").isNotNull(), F.struct(F.length("rule").alias("length"), "rule", "verdict"))
+    found = some.withColumn("rule", F.explode_outer("lookups")).join(if_small(entries.select("rule", "verdict", "first")), "rule", "left")
+    covering = F.when(F.col("verdict").isNotNull(), F.struct("first", F.length("rule").alias("length"), "rule", "verdict"))
     best = found.groupBy("row").agg(F.first("key").alias(key), F.first("host").alias("host"), F.first("path").alias("path"), F.max(covering).alias("best"))
     return best.select(key, "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(unlisted)).alias("verdict"))
 
