@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollway.llm import exact, mixing, packing, quality, rules, simhash, token_counts, token_files, toxicity, url_filter
+from tollway.llm import (
+    divergence, edits, exact, imatch, mixing, packing, quality, rules, simhash, token_counts, token_files, toxicity, url_filter, whitening,
+)
 from tollway.session import run_folder
 
 
@@ -123,3 +125,26 @@ def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many tokens every document has under a BPE model of 32,000 pieces."""
     with open(tokenizer_file("piece_bpe_32k.model"), "rb") as source:
         return token_counts.bpe_token_counts(_table(spark, sf_dir, "documents"), source.read())
+
+
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the words that set each apart."""
+    return divergence.source_divergence(_table(spark, sf_dir, "documents"), least=30, top=50)
+
+
+def fingerprint_survival(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprint of every document, and how much of it is left when a quarter of the text changes."""
+    docs = _table(spark, sf_dir, "documents")
+    return edits.edit_survival(docs, imatch.lexicon(docs), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first 16 whitened components of every embedding, a row each."""
+    vectors = whitening.whole_vectors(_table(spark, sf_dir, "embeddings"))
+    found = whitening.fit(vectors, most=16)
+    each = whitening.whiten(vectors, found, most=16).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    shares = (found.values[:16] / found.trace).tolist() if found and len(found.values) else [0.0]
+    return each.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(found.count if found else 0).cast("long").alias("n"), "deviation", "whitened",
+        F.array(*map(F.lit, shares))[F.col("place")].alias("explained"), F.lit(found.error if found else 0.0).alias("identity_error"),
+    )
