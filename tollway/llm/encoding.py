@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-#: Distinct words remembered between batches.
+#: Distinct words remembered between batches.  Beyond that, those not met again are forgotten.
 REMEMBERED = 250_000
 
 #: New words handed to the tokenizer as one text.
@@ -24,8 +24,8 @@ class Encoder:
 
     The ids equal those of `Tokenizer.encode(text, add_special_tokens=False)`, with the
     names of special tokens read as ordinary text.  A byte-level tokenizer always
-    starts a new piece at a space that follows a word, so texts are cut there and each
-    distinct word is encoded once.  Other tokenizers get whole texts.
+    starts a new piece at a space or line break that follows a word, so texts are cut
+    there and each distinct word is encoded once.  Other tokenizers get whole texts.
     """
 
     def __init__(self, tokenizer: str, end: int | None = None) -> None:
@@ -36,12 +36,21 @@ class Encoder:
         self.by_word = cuts_at_spaces(json.loads(tokenizer))
         vocabulary = self.tokenizer.get_vocab()
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.opens[[i for token, i in vocabulary.items() if token[0] == "\u0120"]] = True  # how a space is written
-        self._forget()
-
-    def _forget(self) -> None:
+        self.opens[[i for token, i in vocabulary.items() if token[0] in "\u0120\u010A"]] = True  # how a space and a line break are written
         self.known: dict[str, int] = {}
         self.flat, self.ends = array("I"), array("i", [0])
+        self.again = np.zeros(0, bool)  # which of the first words have been met in a later batch
+
+    def _forget(self) -> None:
+        """Keep the words met again since the last time, or none if those are too many."""
+        if np.count_nonzero(self.again) > REMEMBERED // 2:
+            self.again[:] = False
+        again = np.pad(self.again, (0, len(self.ends) - 1 - len(self.again)))
+        flat, sizes = np.frombuffer(self.flat, np.uint32), np.diff(np.frombuffer(self.ends, np.int32))
+        self.known = {word: i for i, word in enumerate(word for word, at in self.known.items() if again[at])}
+        self.flat = array("I", flat[np.repeat(again, sizes)].tobytes())
+        self.ends = array("i", np.append(0, np.cumsum(sizes[again])).astype(np.int32).tobytes())
+        self.again = np.zeros(len(self.known), bool)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after the other, and how many each text has; null is empty.
@@ -59,8 +68,8 @@ class Encoder:
             per_text = per_text + 1
         sizes = np.where(which < 0, 1, ends[which + 1] - ends[which])
         after = np.cumsum(sizes)
-        source = np.repeat(ends[which] - (after - sizes), sizes)
-        source += np.arange(len(source))
+        source = np.repeat((ends[which] - (after - sizes)).astype(np.int32), sizes)
+        source += np.arange(len(source), dtype=np.int32)
         if self.end is not None:
             source[after[which < 0] - 1] = 0
         ids = flat[source] if len(flat) else np.zeros(len(source), np.uint32)
@@ -73,8 +82,10 @@ class Encoder:
         """Where the ids of each word are kept, encoding those not seen before."""
         if len(self.known) > REMEMBERED:
             self._forget()
+        before = len(self.ends) - 1
         new = [x for x in words if x not in self.known]
-        plain = [x for x in new if _is_plain(x)] if self.by_word else []
+        # A space or line break, and more text with no white space at either end.
+        plain = [x for x in new if x.rfind(" ") <= 0 and x.strip() == x[1:] != "" and x[0] in " \n"] if self.by_word else []
         groups = [plain[at : at + JOINED] for at in range(0, len(plain), JOINED)]
         for group, found in zip(groups, self._encode(["".join(x) for x in groups])):
             starts = np.flatnonzero(self.opens[found])
@@ -87,7 +98,10 @@ class Encoder:
             self.known[word] = len(self.ends) - 1
             self.flat.extend(found)
             self.ends.append(len(self.flat))
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        places = np.fromiter(map(self.known.__getitem__, words), np.int32, len(words))
+        self.again = np.pad(self.again, (0, before - len(self.again)))
+        self.again[places[places < before]] = True
+        return places
 
     def _encode(self, texts: list[str]) -> Iterator[list[int]]:
         for at in range(0, len(texts), 1000):
@@ -101,13 +115,8 @@ def shared_encoder(tokenizer: str, end: int | None = None) -> Encoder:
     return Encoder(tokenizer, end)
 
 
-def _is_plain(word: str) -> bool:
-    """Whether a word is a space and more text with no white space at either end."""
-    return word[:1] == " " and not word[1:2].isspace() and not word[-1].isspace() and " " not in word[1:]
-
-
 def cuts_at_spaces(spec: dict) -> bool:
-    """Whether a tokenizer never joins a space to the word before it."""
+    """Whether a tokenizer never joins white space to the word before it."""
     before = spec.get("pre_tokenizer") or {}
     return (
         before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
@@ -116,15 +125,15 @@ def cuts_at_spaces(spec: dict) -> bool:
 
 
 def words_at_spaces(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
-    """Cut texts before each space that follows a letter, digit or mark; pieces per text.
+    """Cut texts before each space or line break that follows a letter, digit or mark; pieces per text.
 
     Nothing is copied or lost: the pieces are views that join up to the texts.  A text
-    without such a space, an empty one too, is one piece.
+    without such a place, an empty one too, is one piece.
     """
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     first, last = int(offsets[0]), int(offsets[-1])
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[first:last]
-    spaces = np.flatnonzero(data[1:] == 32) + 1
+    spaces = np.flatnonzero((data[1:] == 32) | (data[1:] == 10)) + 1
     one = data[spaces - 1]
     # White space beyond ASCII starts with C2 or, in three bytes, with E1, E2 or E3.
     two, three = data[np.maximum(spaces - 2, 0)], data[np.maximum(spaces - 3, 0)]
