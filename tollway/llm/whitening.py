@@ -26,6 +26,9 @@ ZERO = 1_000_000
 #: Larger entries count as this.
 LARGEST = float(1 << 46)
 
+#: Tasks that add up what all others found.
+MERGED = 16
+
 EPSILON = np.finfo(float).eps
 
 
@@ -166,15 +169,20 @@ def _matrix(lists: pa.ListArray) -> np.ndarray:
 
 
 def _summed(vectors: DataFrame, function: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
-    """The sum of what `function` makes of all vectors `x`; each task sums its own first."""
+    """The sum of what `function` makes of all vectors `x`, added up in tasks and then in few of them."""
     def partial(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            if batch.num_rows:
-                found = function(_matrix(batch["x"]))
-                total = found if total is None else total + found
-        if total is not None:
-            yield pa.RecordBatch.from_pydict({"cell": np.arange(len(total)), "value": total})
-
-    cells = vectors.mapInArrow(partial, f"cell long, value {kind}").groupBy("cell").agg(F.sum("value").alias("value"))
-    return cells.orderBy("cell").toArrow()["value"].to_numpy()
+        yield from total(function(_matrix(batch["x"])) for batch in batches if batch.num_rows)
+
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from total(_matrix(batch["sums"]).sum(axis=0) for batch in batches if batch.num_rows)
+
+    def total(parts: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        found = None
+        for part in parts:
+            found = part if found is None else found + part
+        if found is not None:
+            yield pa.RecordBatch.from_pydict({"sums": [found]})
+
+    sums = f"sums array<{kind}>"
+    found = vectors.mapInArrow(partial, sums).repartition(MERGED).mapInArrow(merge, sums).toArrow()
+    return _matrix(found["sums"].combine_chunks()).sum(axis=0) if found.num_rows else np.zeros(0)
