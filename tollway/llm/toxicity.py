@@ -51,7 +51,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 1000, key: str = "doc_
     """Learn from at most `sample` toxic and `sample` clean labelled documents, chosen at random.
 
     `labels` has the documents' `key` and the 0/1 `label`; null labels are left out.
-    Only these rows' texts come to the driver.
+    Only these rows' texts come to the driver.  Without labels of both kinds, or without a
+    word that sets toxic texts apart, every text gets the share of toxic documents.
     """
     known = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(F.col(key).alias("id"), F.col(label).cast("int").alias("toxic"))
     picked = [known.where(f"toxic = {y}").orderBy(F.xxhash64("id"), "id").limit(sample) for y in (0, 1)]
@@ -247,12 +248,14 @@ def train(texts: pa.Array, toxic: np.ndarray, share: float, steps: int = 40) ->
     """Fit a field to texts with 0/1 labels; `share` is the share of toxic texts at large."""
     field = Field({}, np.zeros((2, 2)), np.zeros(3))
     found = words_of(texts)
-    if not len(found.which) or not toxic.any() or toxic.all():
+    tags = np.zeros(len(found.which), bool)
+    if len(tags) and toxic.any() and not toxic.all():
+        chosen = toxic_beginnings(found, toxic)
+        marked = np.array([not chosen.isdisjoint(_beginnings(x)) for x in found.words])
+        tags = marked[found.which] & (toxic[found.text] == 1)
+    if not tags.any():  # no word tells toxic texts apart
         field.scale[2] = np.log((share + 1e-6) / (1 - share + 1e-6))
         return field
-    chosen = toxic_beginnings(found, toxic)
-    marked = np.array([not chosen.isdisjoint(_beginnings(x)) for x in found.words])
-    tags = marked[found.which] & (toxic[found.text] == 1)
     # All sentences with toxic words, and about as many others.
     sentence = np.searchsorted(found.opens, np.arange(len(tags)), side="right") - 1
     with_toxic = np.bincount(sentence, tags) > 0
