@@ -35,6 +35,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: A word with the white space after it, and before it at the start of a text.
 SPACED_WORD = r"(?:^[\x20\x09-\x0D]+)?[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
 
+#: Columns that say where a document lies in the plan.
+_PLACE = ("plan_order", "plan_source", "plan_block")
+
 _PLAN = pa.schema([
     ("plan_source", pa.string()), ("plan_block", pa.int64()), ("source_size", pa.int64()), ("target", pa.float64()),
     ("draws", pa.list_(pa.struct([("copy", pa.int32()), ("shard", pa.int32()), ("left", pa.int64())]))),
@@ -71,13 +74,14 @@ def draw(docs: DataFrame, weights: Sequence[float], share: float, shards: int, s
 
     Adds `size` (words), `source_size`, `target` (words of its source) and `takes`: for
     each time that the mix takes the document, the `shard` it goes to and how many of
-    its `words`.  An input column of the same name is replaced.  The sources in order,
+    its `words`.  An input column of the same name is replaced; `plan_order`,
+    `plan_source` and `plan_block` are dropped.  The sources in order,
     null last, weigh `weights`, over and over; they share `share` times the words of the
     corpus, and none is taken more than twice.  At most one document of a source is taken
     in part.  Texts without words, null ones too, are
     drawn like others and take no words; repeated rows are drawn together.
     """
-    own = {"size", "source_size", "target", "takes"} - {key, text, source}
+    own = {"size", "source_size", "target", "takes", *_PLACE} - {key, text, source}
     placed = docs.drop(*own).withColumns({"plan_order": F.xxhash64(F.lit(seed), F.col(key)), "plan_source": F.col(source).cast("string")})
     placed = placed.withColumn("plan_block", F.pmod("plan_order", F.lit(BLOCKS)))
     size = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
@@ -98,7 +102,7 @@ def draw(docs: DataFrame, weights: Sequence[float], share: float, shards: int, s
     at_cut = F.when(F.col("plan_order") == F.col("cut"), F.round(F.col("size") * F.col("cut_share"))).otherwise(0)
     words = lambda d: F.when(d.left.isNull() | (F.col("plan_order") < F.col("cut")), F.col("size")).otherwise(at_cut).cast("long")
     takes = F.transform("draws", lambda d: F.struct(d.copy.alias("copy"), d.shard.alias("shard"), words(d).alias("words")))
-    return both.select(*[sized[x] for x in sized.columns if not x.startswith("plan_")], "source_size", "target", takes.alias("takes"))
+    return both.select(*[sized[x] for x in sized.columns if x not in _PLACE], "source_size", "target", takes.alias("takes"))
 
 
 def _in_blocks(docs: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -151,7 +155,7 @@ def _plan(blocks: pa.Table, shards: int, seed: int) -> pa.Table:
         words.setdefault(name, np.full(BLOCKS, -1))[block] = count
         aims[name] = tuple(aim)
     names = sorted(words, key=lambda x: (x is None, x or ""))
-    rng = np.random.default_rng([seed, *blocks["task"][:1].to_pylist()])
+    rng = np.random.default_rng([seed, *sorted(set(blocks["task"].to_pylist()))[:1]])  # whatever the rows' order
     drawn = []
     for name in names:
         size, target = aims[name]
