@@ -41,13 +41,6 @@ URL_LIST = [
     ("com", "/de/", "block"),
 ]
 
-#: Hosts of gambling, pills, link farms, trackers and adult content, for pages that no entry above covers.
-UNWANTED_HOSTS = [
-    (f"{name}.example.{top}", "", "block")
-    for name in ("casino-win", "free-bets", "cheap-pills", "spam-farm", "ads-track", "adult-x")
-    for top in ("com", "net")
-]
-
 
 def held_out(doc_id: Column) -> Column:
     """Whether a document is kept from fitting: one in five, by a checksum of its id."""
@@ -97,9 +90,9 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Allow or block every page by the list of hosts and path prefixes, then by the unwanted hosts."""
-    listed, unwanted = (spark.createDataFrame(x, "host string, path string, verdict string") for x in (URL_LIST, UNWANTED_HOSTS))
-    return url_filter.filter_urls(_table(spark, sf_dir, "pages"), listed, unlisted="allow", further=unwanted)
+    """Allow or block every page by the list of hosts and path prefixes; pages not listed are allowed."""
+    listed = spark.createDataFrame(URL_LIST, "host string, path string, verdict string")
+    return url_filter.filter_urls(_table(spark, sf_dir, "pages"), listed, unlisted="allow")
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

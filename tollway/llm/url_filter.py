@@ -62,10 +62,13 @@ def filter_urls(pages: DataFrame, listed: DataFrame, unlisted: str = "allow", ke
     may_hit = _filter_of(entries)
     some = rows.withColumn("lookups", lookups)
     some = some.withColumn("lookups", may_hit("lookups", F.transform("lookups", _first), F.transform("lookups", _second)))
-    found = some.withColumn("rule", F.explode_outer("lookups")).join(if_small(entries.select("rule", "verdict", "first")), "rule", "left")
+    # Only pages with a possible hit are looked up; the others need no shuffle.
+    found = some.where(F.size("lookups") > 0).withColumn("rule", F.explode("lookups")).join(if_small(entries.select("rule", "verdict", "first")), "rule", "left")
     covering = F.when(F.col("verdict").isNotNull(), F.struct("first", F.length("rule").alias("length"), "rule", "verdict"))
     best = found.groupBy("row").agg(F.first("key").alias(key), F.first("host").alias("host"), F.first("path").alias("path"), F.max(covering).alias("best"))
-    return best.select(key, "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(unlisted)).alias("verdict"))
+    covered = best.select(key, "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(unlisted)).alias("verdict"))
+    others = some.where(F.size("lookups") == 0)
+    return covered.unionByName(others.select(F.col("key").alias(key), "host", "path", F.lit(None).cast("string").alias("rule"), F.lit(unlisted).alias("verdict")))
 
 
 def _lower(host: Column) -> Column:
