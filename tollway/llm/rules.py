@@ -74,7 +74,8 @@ def ordered(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample: int = 2000
                     spent.append(time.perf_counter() - began)
                 yield pa.RecordBatch.from_pydict({"rule": list(range(len(rules))), "spent": spent, "rejected": rejected})
 
-    some = docs.select(F.col(text).alias("text")).where(F.pmod(F.xxhash64(key), F.lit(16)) == 0).limit(sample)
+    one_in = max(1, docs.count() // sample)
+    some = docs.where(F.pmod(F.xxhash64(key), F.lit(one_in)) == 0).select(F.col(text).alias("text"))
     found = some.mapInArrow(measure, "rule long, spent double, rejected long").groupBy("rule").agg(F.sum("spent"), F.sum("rejected")).collect()
     gain = {rule: rejected / max(spent, 1e-9) for rule, spent, rejected in found}
     return tuple(rules[i] for i in sorted(range(len(rules)), key=lambda i: -gain.get(i, 0.0)))
@@ -87,7 +88,8 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...], key: str = "doc_id", text: s
     `n_dup_lines` (lines with a word that equal an earlier line) and `n_repeat_words`
     (words in 8-word windows that the text has more than once).  A text fails at the
     base with under 20 words or with over 30 % repeated words; only others go through
-    the rules.  Null counts as empty, and so fails; repeated rows are each judged.
+    the rules, and `rejected_by` names the first that it breaks in their order.  Null counts
+    as empty, and so fails; repeated rows are each judged; other columns are ignored.
     """
     def judged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
