@@ -56,6 +56,15 @@ def test_mix_cuts_one_document_of_a_source_and_keeps_its_lines(spark):
         assert all(contents[r.doc_id].startswith(r.text) and r.text == r.text.rstrip() for r in cut)
 
 
+def test_plan_does_not_depend_on_the_order_of_its_rows():
+    blocks = pa.Table.from_pylist([
+        {"plan_source": f"s{i}", "plan_block": k, "words": 10, "source_size": 40, "target": 55.0, "task": i // 100} for i in range(300) for k in range(4)
+    ])
+    turned = blocks.take(pa.array(np.random.default_rng(1).permutation(len(blocks))))
+    place = [("plan_source", "ascending"), ("plan_block", "ascending")]
+    assert mixing._plan(blocks, 8, 0).sort_by(place) == mixing._plan(turned, 8, 0).sort_by(place)
+
+
 def test_mix_of_more_sources_than_the_driver_plans(spark, monkeypatch):
     monkeypatch.setattr(mixing, "MAX_SOURCES", 0)
     monkeypatch.setattr(mixing, "PER_TASK", 100)
@@ -101,13 +110,15 @@ def test_urls_get_the_longest_entry(spark):
     assert url_filter.filter_urls(pages.limit(0), listed).count() == 0
 
 
-def test_unwanted_hosts_count_where_no_entry_fits(spark, scratch):
+def test_further_entries_count_where_no_first_one_fits(spark):
     urls = {  # made-up addresses
-        "http://m.casino-win.example.com/en/1": "block", "http://casino-win.example.com/fr/1": "allow", "http://adult-x.example.net": "block",
-        "http://casino-win.example.org/en/2": "allow", "http://my-casino-win.example.com/en/1": "allow", "http://plain.example.net/en/1": "allow",
+        "http://m.bets.example.com/en/1": "block", "http://bets.example.com/fr/1": "allow", "http://pills.example.net": "block",
+        "http://bets.example.org/en/2": "allow", "http://my-bets.example.com/en/1": "allow", "http://plain.example.net/en/1": "allow",
     }
-    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{scratch}/pages.parquet")
-    got = {r.page_id: r.verdict for r in queries.url_verdicts(spark, scratch).collect()}
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    further = spark.createDataFrame([("bets.example.com", "", "block"), ("pills.example.net", "", "block")], "host string, path string, verdict string")
+    listed = spark.createDataFrame(LISTED, "host string, path string, verdict string")
+    got = {r.page_id: r.verdict for r in url_filter.filter_urls(pages, listed, further=further).collect()}
     assert got == dict(enumerate(urls.values()))
 
 

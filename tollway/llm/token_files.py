@@ -34,7 +34,7 @@ def write_tokens(
     `folder` must be new and in storage that all executors share; `tokenizer` is the
     contents of a tokenizer's JSON file.  Returns one row per file: `part`, `path`,
     `documents` and `tokens`.  Null texts are empty, rows without identifier come first
-    and repeated rows are all written.  A file appears under its final name only when
+    and repeated rows are all written; other columns are ignored.  A file appears under its final name only when
     it is complete, so a task that runs again does no harm.
     """
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
