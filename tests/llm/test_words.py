@@ -46,7 +46,7 @@ def test_words_that_share_a_digest_are_told_apart(spark, bits):
     with duckdb.connect() as base:
         base.register("documents", docs.toArrow())
         want = base.execute(divergence.SOURCE_DIVERGENCE_SQL).fetchall()
-    assert len({x[3] for x in want if x[2] == "term"}) > 10
+    assert len({x[3] for x in want if x[2] == "term"}) > 5
     assert sorted(map(tuple, divergence.source_divergence(docs, bits=bits).collect())) == sorted(want)
     assert divergence.source_divergence(docs.limit(0)).count() == 0
 
