@@ -9,6 +9,7 @@ from tollway import jobs
 from tollway import schema as S
 from tollway.operators.reports import valid_reports
 from tollway.plans import accounts_upsert as U
+from tollway.plans.account_table import ACCOUNT_SCHEMA, AccountTable
 from tollway.plans.tolling import Tolling, run_tolling_job
 from tollway.sources import csv as CSV
 from tollway.sources import feed as FD
@@ -19,16 +20,27 @@ from tollway.sources.tables import read_car_reports, read_toll_history
 def test_remerging_an_hour_changes_nothing(spark, scratch):
     reports = read_car_reports(spark, os.path.join(data("sf0.001"), "car_reports.parquet"))
     staged = U.stage_valid_by_hour(Tolling(reports).valid, scratch)
-    hours = U.hours_present(staged)
+    hours, table = U.hours_present(staged), AccountTable(f"{scratch}/accounts")
     assert len(hours) >= 2
-    previous = None
-    for h in hours:
-        U.upsert_hour(spark, staged, scratch, h, previous)
-        previous = h
-    before = bag(spark.read.parquet(U.snapshot_path(scratch, hours[-1])).collect())
-    U.upsert_hour(spark, staged, scratch, hours[-1], hours[-2])
-    after = bag(spark.read.parquet(U.snapshot_path(scratch, hours[-1])).collect())
-    assert before == after
+    for step, hour in enumerate(hours, 1):
+        U.upsert_hour(staged, table, hour, step)
+    before = bag(table.read(spark, len(hours)).collect())
+    U.upsert_hour(staged, table, hours[-1], len(hours))
+    assert bag(table.read(spark, len(hours)).collect()) == before
+
+
+def test_account_table_keeps_changes(spark, scratch):
+    table, accounts = AccountTable(scratch), {}
+    for step in range(1, 12):
+        changed = {vid: (step, step, step, 5, 0) for vid in (range(50) if step == 1 else (step, 100 + step))}
+        accounts |= changed
+        table.write(step, spark.createDataFrame([(k, *v) for k, v in changed.items()], ACCOUNT_SCHEMA))
+        assert {r[0]: tuple(r[1:]) for r in table.read(spark, step).collect()} == accounts
+        rows = spark.read.parquet(table.step_path(step)).count()
+        assert rows == 2 if step % 2 and step > 1 else rows <= 50 + 2 * step
+    some = spark.createDataFrame([(3,), (111,), (999,)], "vid long")
+    assert {r.vid: r.balance for r in table.read(spark, 11, some).collect()} == {3: 3, 111: 11}
+    assert table.read(spark, 0).count() == 0 and len(table.steps_to_read(1023)) == 10
 
 
 def test_hourly_accounts_equal_one_run(spark, scratch):

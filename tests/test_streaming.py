@@ -25,11 +25,29 @@ from tollway.sources import feed as FD
 from tollway.sources.tables import read_report_feed, read_toll_history
 from tollway.streaming import feed as FS
 from tollway.streaming import runs as RUN
+from tollway.streaming.horizon import OUTPUTS
 
 DELAY = 60  # short, so that the small table has late rows to exclude
 PARTS = 4
 
 
+def silences(rows):
+    """Where vehicles fell silent outside the exit lane, found report by report."""
+    newest = max((r.time for r in rows), default=0)
+    reports = {}
+    for r in rows:
+        known = None not in (r.vid, r.xway, r.spd, r.lane, r.dir, r.seg)
+        if r.type == 0 and known and r.spd <= 100 and r.lane <= 4 and r.dir <= 1 and r.seg <= 99:
+            reports.setdefault(r.vid, []).append((r.time, r.xway, r.dir, r.seg, r.lane, r.spd))
+    found = []
+    for vid, own in reports.items():
+        own.sort()
+        for now, after in zip(own, [*own[1:], (1 << 40,)]):
+            if after[0] > now[0] + 120 and newest > now[0] + 120 and now[4] != 4:
+                found.append((vid, *now[:5]))
+    return found
+
+
 @pytest.fixture(scope="module")
 def staged(spark, tmp_path_factory):
     base = str(tmp_path_factory.mktemp("stream"))
@@ -45,10 +63,7 @@ def staged(spark, tmp_path_factory):
     history = read_toll_history(spark, os.path.join(data("sf0.001"), "toll_history.parquet"))
 
     def feed(i):
-        # The stream takes files in order of modification time: stamp them in stored order.
-        target = os.path.join(source, f"part-{i}.parquet")
-        shutil.copy(os.path.join(parts, f"part-{i}.parquet"), target)
-        os.utime(target, (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))
+        shutil.copy(os.path.join(parts, f"part-{i}.parquet"), os.path.join(source, f"part-{i}.parquet"))
 
     for i in range(2):
         feed(i)
@@ -68,7 +83,7 @@ def staged(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", ["vehicle_counts", "latest_average_velocity", "congestion_tolls",
-                                  "segment_tolls", "stopped_vehicles", "accidents", "accident_zones"])
+                                  "segment_tolls", "stopped_vehicles", "accidents", "accident_zones", "silent_vehicles"])
 def test_windowed_stream_equals_batch(spark, staged, name):
     job = staged["job"]
     expected = {
@@ -79,6 +94,7 @@ def test_windowed_stream_equals_batch(spark, staged, name):
         "stopped_vehicles": lambda: job.stopped,
         "accidents": lambda: job.accidents,
         "accident_zones": lambda: job.zones,
+        "silent_vehicles": lambda: spark.createDataFrame(silences(job.reports.collect()), "vid long, time int, xway int, dir int, seg int, lane int"),
     }[name]()
     got = RUN.run_windowed(spark, staged["work"], name, DELAY).drop("batch")
     assert got.columns == expected.columns
@@ -185,6 +201,74 @@ def test_file_times_do_not_matter(spark, scratch, ages):
     assert bag(counts().drop("batch").collect()) == bag(G.vehicle_counts(valid_reports(expected)).collect())
 
 
+def test_the_limit_on_files_holds_for_a_table_that_spark_wrote(spark, scratch):
+    reports = spark.read.schema(S.REPORT_SCHEMA).parquet(os.path.join(data("sf0.001"), "car_reports.parquet"))
+    source, work, sizes = f"{scratch}/source", f"{scratch}/work", []
+    reports.repartition(12).write.parquet(source)
+    RUN.admit(spark, source, work, DELAY, max_files_per_trigger=1, each_batch=lambda: sizes.append(1))
+    assert len(sizes) == 12
+    on_time = drop_late_rows(spark.read.schema(S.REPORT_SCHEMA).parquet(source), DELAY)
+    admitted = spark.read.parquet(f"{work}/staging/rows").select(*S.REPORT_COLUMNS)
+    assert bag(admitted.collect()) == bag(on_time.collect())
+    assert spark.read.parquet(f"{work}/staging/maxes").count() == 12
+
+
+def test_a_vehicle_falls_silent(spark, scratch):
+    source, work = f"{scratch}/source", f"{scratch}/work"
+    alerts = lambda: RUN.run_windowed(spark, work, "silent_vehicles", DELAY)
+    rows = [report(t, 1, 50) for t in (30, 150, 300)] + [report(100, 2, 50, lane=4), report(100, 3, 0), report(220, 3, 0), report(299, 4, 9)]
+    _write(source, "a.parquet", sorted(rows, key=lambda r: r[1]), 0)
+    RUN.admit(spark, source, work, DELAY, each_batch=alerts)
+    assert alerts().count() == 0  # nothing is certain yet
+    _write(source, "b.parquet", [report(t, 5, 50) for t in (360, 420)], 1)
+    RUN.admit(spark, source, work, DELAY, each_batch=alerts)
+    assert bag(alerts().collect()) == bag([(1, 150, 0, 0, 0, 1), (3, 220, 0, 0, 0, 1)])  # raised before the end
+    RUN.end_of_input(spark, work, DELAY)
+    assert bag(alerts().collect()) == bag([(1, 150, 0, 0, 0, 1), (3, 220, 0, 0, 0, 1), (4, 299, 0, 0, 0, 1)])
+
+
+def test_join_forgets_reports_though_there_are_no_accidents(spark, scratch):
+    source, work, held = f"{scratch}/source", f"{scratch}/work", []
+
+    def alerts():
+        RUN.run_windowed(spark, work, "accident_zones", DELAY)
+        assert RUN.run_accident_alerts(spark, work, DELAY).count() == 0
+        held.append(RUN.state_rows(spark, f"{work}/checkpoints/accident-alerts"))
+
+    for i in range(6):
+        _write(source, f"{i}.parquet", [report(1000 * i + t, vid, 50) for t in (0, 30) for vid in range(100)], i)
+        RUN.admit(spark, source, work, DELAY, each_batch=alerts)
+    # If nothing were freed, six steps would hold six times as much as one.
+    assert max(held) < 4 * held[0]
+
+
+@pytest.mark.parametrize("rest", [[], [report(60 * t, vid, 50, seg=t // 5) for t in range(90) for vid in (1, 2)]])
+def test_streams_go_on_after_an_empty_file(spark, scratch, rest):
+    source, work = f"{scratch}/source", f"{scratch}/work"
+    history = spark.createDataFrame([], S.TOLL_HISTORY_SCHEMA)
+    table = pq.read_table(os.path.join(data("sf0.001"), "car_reports.parquet"))
+
+    def results():
+        for name in RUN.W.WINDOWED:
+            yield name, RUN.run_windowed(spark, work, name)
+        yield "accident_notifications", RUN.run_accident_alerts(spark, work)
+        yield "daily_expenditures", RUN.run_expenditure_answers(spark, work, history)
+        for name in (*OUTPUTS, "lines"):
+            yield f"final {name}", RUN.horizon_stage(work).read(spark, name)
+
+    os.makedirs(source)
+    pq.write_table(table.slice(0, 0), f"{source}/a.parquet")
+    RUN.admit(spark, source, work, history=history, with_horizon=True)
+    assert {name: rows.count() for name, rows in results() if rows.count()} == {}
+    if rest:
+        _write(source, "b.parquet", rest, 1)
+        RUN.admit(spark, source, work, history=history, with_horizon=True)
+    RUN.end_of_input(spark, work, with_horizon=True, history=history)
+    found = {name: rows.count() for name, rows in results()}
+    assert (found["vehicle_counts"], found["final toll_notifications"]) == ((90, 36) if rest else (0, 0))
+    assert RUN.horizon_stage(work).response_times(spark).count() == (36 if rest else 0) + found["final account_balances"]
+
+
 def test_single_file_with_many_late_rows(spark):
     from tollway import jobs
     from tollway.streaming.admission import DEFAULT_DELAY

@@ -16,12 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tollway.functions.expressions import valid_report_condition
 from tollway.operators import accidents as A
 from tollway.operators import accounts as C
+from tollway.operators import jams as J
 from tollway.operators import quality as Q
 from tollway.operators import reports as R
 from tollway.operators import segments as G
+from tollway.operators import speeds as SP
 from tollway.operators import tolls as T
 from tollway.operators import travel as V
+from tollway.operators import trips as TR
 from tollway.plans import end_of_day as E
+from tollway.plans import tariffs as TF
 from tollway.plans import tolling as P
 from tollway.plans import accounts_upsert as U
 from tollway.session import run_folder
@@ -217,6 +221,32 @@ def toll_history_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.write_next_history(_history(spark, data_dir), _staged_job(spark, data_dir).charges, out)
 
 
+# Planning -----------------------------------------------------------------
+
+def tariff_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TF.tariff_scenarios(_reports(spark, data_dir), run_folder(spark, "tariffs"))
+
+
+def origin_destination_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every vehicle's trips as a table and count the trips between segments."""
+    out = run_folder(spark, "trips")
+    TR.trips(_job(spark, data_dir).valid).write.parquet(out)
+    return TR.origin_destination_flows(spark.read.schema(TR.TRIP_SCHEMA).parquet(out))
+
+
+def traffic_jams(spark: SparkSession, data_dir: str) -> DataFrame:
+    return J.traffic_jams(G.segment_statistics(_job(spark, data_dir).valid))
+
+
+def speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the hourly speed counts as a table; answer each hour and the whole run from it."""
+    out = run_folder(spark, "hourly-speeds")
+    counts = SP.hourly_speeds(_reports(spark, data_dir))
+    counts.write.parquet(out)
+    hourly = spark.read.schema(counts.schema).parquet(out)
+    return SP.speed_percentiles(hourly.unionByName(SP.merged_speeds(hourly)))
+
+
 # Whole job and its lines -------------------------------------------------
 
 def result_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,6 +360,11 @@ def stream_stopped_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     return _windowed_stream(spark, data_dir, "stopped_vehicles")
 
 
+def silent_vehicle_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts to vehicles that stopped reporting without having left by the exit lane."""
+    return _windowed_stream(spark, data_dir, "silent_vehicles")
+
+
 def stream_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return _windowed_stream(spark, data_dir, "accidents")
 

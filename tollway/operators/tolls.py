@@ -246,9 +246,8 @@ FROM charges GROUP BY ALL"""
 def vehicle_trips(quotes: DataFrame, notifications: DataFrame, charges: DataFrame) -> DataFrame:
     """One summary row per vehicle.
 
-    All three inputs come out of the per-vehicle window, which leaves them
-    hash-partitioned by ``vid``; the aggregations and the joins reuse that
-    partitioning instead of shuffling again.
+    Each input is reduced to a row per vehicle before the joins, by partial
+    aggregation ahead of its shuffle.
     """
     last = F.max(F.struct(*NOTIFICATION_ORDER))
     trips = quotes.groupBy("vid").agg(

@@ -1,9 +1,9 @@
 """Incremental upkeep of a per-vehicle account table, one hour of reports at a time.
 
-Each merge reads the previous hour's snapshot of the accounts table and the
-hour's reports, and writes the new snapshot.  A snapshot is a plain Parquet
-table below the output folder (``hour=<h>``), so merging an hour again
-rewrites the same snapshot from the same inputs and changes nothing.
+Each merge reads the accounts of the hour's vehicles and the hour's reports,
+and writes the accounts that changed (see
+:mod:`~tollway.plans.account_table`).  Merging an hour again rewrites the same
+changes from the same inputs, so the table stays as it is.
 
 The account columns are exactly the per-vehicle state the tolling rules need
 to carry across an hour boundary: the segment of the last notification (which
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tollway import schema as S
 from tollway.functions.expressions import floor_div
 from tollway.operators import tolls as T
+from tollway.plans.account_table import ACCOUNT_COLUMNS, ACCOUNT_SCHEMA, AccountTable
 from tollway.plans.tolling import Tolling
 from tollway.session import scratch_folder
 
@@ -30,12 +31,6 @@ HOUR = 3600
 # Seconds before an hour whose reports decide the tolls and zones in force at its start.
 CONTEXT_SECONDS = S.LAV_WINDOW
 
-ACCOUNT_COLUMNS = ["vid", "balance", "result_time", "last_time", "last_seg", "pending_toll"]
-
-
-def snapshot_path(out: str, hour: int) -> str:
-    return f"{out}/hour={hour}"
-
 
 @dataclass
 class AccountStep:
@@ -45,7 +40,7 @@ class AccountStep:
     quotes: DataFrame          # quotes of the range's reports
     notifications: DataFrame   # notification rows of the range (full context)
     charges: DataFrame         # charge rows of the range (full context)
-    accounts: DataFrame        # the accounts table after the range
+    accounts: DataFrame        # accounts after the range of the vehicles that reported in it
 
 
 def advance_accounts(valid: DataFrame, accounts: DataFrame | None, start: int | None, end: int,
@@ -54,8 +49,8 @@ def advance_accounts(valid: DataFrame, accounts: DataFrame | None, start: int |
 
     ``valid`` must hold the valid reports of the range and of the
     :data:`CONTEXT_SECONDS` before it; ``accounts`` is the table as of
-    ``start`` (``None`` at the very beginning, and then ``start`` may be
-    ``None`` too).  Each known vehicle enters the range with one *carry*
+    ``start``, of the range's vehicles at least (``None`` at the very
+    beginning, and then ``start`` may be ``None`` too).  Each known vehicle enters the range with one *carry*
     row standing for its last notification: it is the previous row for the
     first report of the range and the previous notification for its first
     charge.  With a ``work`` folder the shared intermediate tables are
@@ -94,30 +89,16 @@ def advance_accounts(valid: DataFrame, accounts: DataFrame | None, start: int |
     range_times = quotes.groupBy("vid").agg(F.max("time").alias("h_last_time"))
     delta = range_times.join(range_state, "vid", "left").join(range_charges, "vid", "left")
 
-    if accounts is None:
-        merged = delta.select(
-            "vid",
-            F.coalesce("h_charged", F.lit(0)).cast("long").alias("balance"),
-            F.coalesce("h_result_time", F.lit(-1)).alias("result_time"),
-            F.col("h_last_time").alias("last_time"),
-            F.col("h_last_seg").alias("last_seg"),
-            F.col("h_pending_toll").alias("pending_toll"),
-        )
-    else:
-        merged = accounts.join(delta, "vid", "full_outer").select(
-            "vid",
-            (F.coalesce("balance", F.lit(0)) + F.coalesce("h_charged", F.lit(0))).cast("long").alias("balance"),
-            F.coalesce("h_result_time", "result_time", F.lit(-1)).alias("result_time"),
-            F.coalesce("h_last_time", "last_time").alias("last_time"),
-            F.coalesce("h_last_seg", "last_seg").alias("last_seg"),
-            F.coalesce("h_pending_toll", "pending_toll").alias("pending_toll"),
-        )
-    return AccountStep(job, quotes, notifications, charges, merged.select(*ACCOUNT_COLUMNS))
-
-
-def merge_hour(valid: DataFrame, accounts: DataFrame | None, hour: int, work: str | None = None) -> DataFrame:
-    """The accounts table after merging hour ``hour`` of valid reports into ``accounts``."""
-    return advance_accounts(valid, accounts, hour * HOUR, (hour + 1) * HOUR, work=work).accounts
+    before = accounts if accounts is not None else valid.sparkSession.createDataFrame([], ACCOUNT_SCHEMA)
+    changed = delta.join(before, "vid", "left").select(
+        "vid",
+        (F.coalesce("balance", F.lit(0)) + F.coalesce("h_charged", F.lit(0))).cast("long").alias("balance"),
+        F.coalesce("h_result_time", "result_time", F.lit(-1)).alias("result_time"),
+        F.col("h_last_time").alias("last_time"),
+        F.coalesce("h_last_seg", "last_seg").alias("last_seg"),
+        F.coalesce("h_pending_toll", "pending_toll").alias("pending_toll"),
+    )
+    return AccountStep(job, quotes, notifications, charges, changed.select(*ACCOUNT_COLUMNS))
 
 
 def hours_present(valid: DataFrame) -> list[int]:
@@ -144,15 +125,20 @@ def hour_context(staged: DataFrame, hour: int) -> DataFrame:
     return staged.where(F.col("hour").between(hour - 1, hour)).drop("hour")
 
 
-def upsert_hour(spark: SparkSession, staged: DataFrame, out: str, hour: int, previous_hour: int | None) -> None:
-    """Merge one hour into the snapshot of ``previous_hour`` and write the hour's snapshot.
+def upsert_hour(staged: DataFrame, table: AccountTable, hour: int, step: int) -> None:
+    """Merge one hour into ``table`` as its step ``step``.
 
     ``staged`` is the output of :func:`stage_valid_by_hour`.
     """
-    accounts = spark.read.parquet(snapshot_path(out, previous_hour)) if previous_hour is not None else None
+    spark = staged.sparkSession
     with scratch_folder(spark, "account-upsert") as work:
-        merged = merge_hour(hour_context(staged, hour), accounts, hour, work=work)
-        merged.write.mode("overwrite").parquet(snapshot_path(out, hour))
+        accounts = None
+        if step > 1:
+            vehicles = staged.where(F.col("hour") == hour).select("vid").distinct()
+            table.read(spark, step - 1, vehicles).write.parquet(f"{work}/accounts")
+            accounts = spark.read.schema(ACCOUNT_SCHEMA).parquet(f"{work}/accounts")
+        merged = advance_accounts(hour_context(staged, hour), accounts, hour * HOUR, (hour + 1) * HOUR, work=work)
+        table.write(step, merged.accounts)
 
 
 def upsert_all_hours(spark: SparkSession, reports: DataFrame, out: str) -> DataFrame:
@@ -162,13 +148,10 @@ def upsert_all_hours(spark: SparkSession, reports: DataFrame, out: str) -> DataF
     staged by hour here.
     """
     staged = stage_valid_by_hour(Tolling(reports).valid, out)
-    previous = None
-    for hour in hours_present(staged):
-        upsert_hour(spark, staged, out, hour, previous)
-        previous = hour
-    if previous is None:
-        return spark.createDataFrame([], "vid bigint, balance bigint, result_time int, last_time int, last_seg int, pending_toll bigint")
-    return spark.read.parquet(snapshot_path(out, previous))
+    table, hours = AccountTable(f"{out}/accounts"), hours_present(staged)
+    for step, hour in enumerate(hours, 1):
+        upsert_hour(staged, table, hour, step)
+    return table.read(spark, len(hours))
 
 
 VEHICLE_ACCOUNT_UPSERT_SQL = f"""WITH {T.SEGMENT_TOLLS_CTE},

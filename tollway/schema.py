@@ -64,6 +64,7 @@ STOP_SLIDE = 30
 STOP_MIN_REPORTS = 4        # distinct standstill times for "stopped"
 ACCIDENT_MIN_VEHICLES = 2   # stopped vehicles at one location for an accident
 ZONE_UPSTREAM = 4           # segments behind an accident that are alerted
+SILENCE_SECONDS = 120       # without a report for longer, a vehicle is silent and its trip over
 
 # Congestion toll: 2 * (nov - 50)^2 when nov > 50 and lav < 40.
 TOLL_MIN_VEHICLES = 50

@@ -7,6 +7,12 @@ micro-batch.  Admission applies it exactly, whatever the micro-batch sizes:
 each micro-batch is scanned in stored order (file, then row index) starting
 from the largest time of all earlier micro-batches.
 
+The stored order of files is that of their names, but Spark's file stream takes
+them by modification time, which parallel writers leave in any order.  The
+stream therefore reads an index: a list of data files for every micro-batch to
+come, ``<staging>/index/<n>``, written in the order of the names.  Micro-batch
+``n`` reads the files of list ``n``.
+
 Admitted rows go to ``<staging>/rows/batch=<id>``, partitioned by hour of
 event time so that later stages read only the hours they need; late rows go
 to ``<staging>/late/batch=<id>``; each micro-batch's largest time goes to
@@ -16,6 +22,7 @@ committed is skipped, so replaying it after a failure writes nothing twice.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +33,7 @@ from tollway import schema as S
 from tollway.functions.expressions import floor_div
 from tollway.operators.quality import flag_late
 from tollway.sources.csv import csv_options
-from tollway.streaming.fs import committed, path_exists, stream_location, written_in_name_order
+from tollway.streaming.fs import committed, data_files, ensure_folder, path_exists
 
 # Rows older than this many seconds below the newest earlier row are late.
 DEFAULT_DELAY = 1800
@@ -44,13 +51,12 @@ def rows_path(staging: str) -> str:
 
 def previous_max(spark: SparkSession, staging: str, batch_id: int) -> int | None:
     """Largest time of all micro-batches before ``batch_id`` (one small aggregate)."""
-    maxes = f"{staging}/maxes"
-    if not path_exists(spark, maxes):
-        return None
-    row = spark.read.parquet(maxes).where(
-        (F.col("batch") < batch_id) & (F.col("batch") != END_BATCH)
-    ).agg(F.max("max_time")).first()
-    return row[0] if row else None
+    return staged_maxes(spark, staging).where(F.col("batch") < batch_id).agg(F.max("max_time")).first()[0]
+
+
+def staged_maxes(spark: SparkSession, staging: str) -> DataFrame:
+    """Largest time of each micro-batch so far: ``max_time, batch``; null for one without rows."""
+    return spark.read.schema("max_time int, batch bigint").parquet(ensure_folder(spark, f"{staging}/maxes"))
 
 
 def admit_batch(df: DataFrame, batch_id: int, staging: str, delay: int) -> bool:
@@ -74,23 +80,36 @@ def admit_batch(df: DataFrame, batch_id: int, staging: str, delay: int) -> bool:
     return True
 
 
-def source_stream(spark: SparkSession, source_path: str, max_files_per_trigger: int | None = None,
-                  file_format: str = "parquet") -> DataFrame:
-    """The record table read as a stream, with each row's stored position.
+def index_files(spark: SparkSession, source_path: str, staging: str, limit: int | None = None) -> None:
+    """List the source's files that no list holds yet, at most ``limit`` to a list.
 
-    Spark takes files by modification time, while the stored order is that of
-    their names.  The limit on files applies only where both orders agree;
-    else one micro-batch takes all files, and puts them in order itself.
+    A file that arrives later follows all listed ones, whatever its name.
     """
-    folder, name = stream_location(spark, source_path)
-    reader = spark.readStream.schema(S.REPORT_SCHEMA)
-    if name is not None:
-        reader = reader.option("pathGlobFilter", name)
-    if max_files_per_trigger and written_in_name_order(spark, folder):
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = csv_options(reader).csv(folder) if file_format == "csv" else reader.parquet(folder)
+    folder = ensure_folder(spark, f"{staging}/index")
+    lists = data_files(spark, folder)
+    known = {name for row in (spark.read.text(lists, wholetext=True).collect() if lists else []) for name in json.loads(row[0])}
+    new = [name for name in data_files(spark, source_path) if name not in known]
+    size, jvm = limit or max(1, len(new)), spark.sparkContext._jvm
+    for n, at in enumerate(range(0, len(new), size), len(lists)):
+        target, draft = (jvm.org.apache.hadoop.fs.Path(f"{folder}/{x}{n}") for x in ("", "_"))
+        fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        with_names = fs.create(draft, True)
+        with_names.write(json.dumps(new[at : at + size]).encode())
+        with_names.close()
+        fs.rename(draft, target)  # a list is complete or absent
+
+
+def listed_files(spark: SparkSession, staging: str, n: int) -> list[str]:
+    return json.loads(spark.read.text(f"{staging}/index/{n}", wholetext=True).first()[0])
+
+
+def read_listed(spark: SparkSession, files: list[str], file_format: str = "parquet") -> DataFrame:
+    """Records of the files with their stored position, ``src_file`` and ``src_row``."""
+    reader = spark.read.schema(S.REPORT_SCHEMA)
+    rows = csv_options(reader).csv(files) if file_format == "csv" else reader.parquet(*files)
     row = F.col("_metadata.file_block_start" if file_format == "csv" else "_metadata.row_index")
-    return rows.select(*S.REPORT_COLUMNS, F.col("_metadata.file_path").alias("src_file"), row.alias("src_row"))
+    stored = rows.select(*S.REPORT_COLUMNS, F.col("_metadata.file_path").alias("src_file"), row.alias("src_row"))
+    return numbered_in_blocks(stored) if file_format == "csv" else stored
 
 
 def numbered_in_blocks(rows: DataFrame) -> DataFrame:
@@ -109,24 +128,26 @@ def start_admission(
     checkpoint: str,
     delay: int = DEFAULT_DELAY,
     max_files_per_trigger: int | None = None,
-    available_now: bool = True,
     after_batch: Callable[[DataFrame, int], None] | None = None,
     file_format: str = "parquet",
 ) -> StreamingQuery:
-    """Start the admission query; ``after_batch`` runs once a micro-batch is admitted.
+    """Start the admission of what the source holds now.
 
-    With ``available_now`` the query processes what the source holds and
-    stops; otherwise it keeps polling for new files.
+    The query stops when that is done; start it again for files that have come
+    since.  A micro-batch takes at most ``max_files_per_trigger`` files, whatever
+    wrote them.  ``after_batch`` runs once a micro-batch is admitted.
     """
+    index_files(spark, source_path, staging, max_files_per_trigger)
+
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        admit_batch(numbered_in_blocks(df) if file_format == "csv" else df, batch_id, staging, delay)
+        rows = read_listed(df.sparkSession, listed_files(df.sparkSession, staging, batch_id), file_format)
+        admit_batch(rows, batch_id, staging, delay)
         if after_batch is not None:
-            after_batch(df, batch_id)
+            after_batch(rows, batch_id)
 
-    writer = source_stream(spark, source_path, max_files_per_trigger, file_format).writeStream.foreachBatch(on_batch)
-    writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    lists = spark.readStream.option("maxFilesPerTrigger", 1).option("wholetext", True).text(f"{staging}/index")
+    return (lists.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
 
 
 def staged_max(spark: SparkSession, staging: str) -> int | None:
@@ -134,6 +155,11 @@ def staged_max(spark: SparkSession, staging: str) -> int | None:
     return previous_max(spark, staging, END_BATCH)
 
 
+def closing_lead(delay: int) -> int:
+    """How far the end-of-input marker lies beyond the newest time."""
+    return 4 * delay + S.LAV_WINDOW + 2 * S.MINUTE
+
+
 def close_input(spark: SparkSession, staging: str, delay: int = DEFAULT_DELAY) -> None:
     """Mark the end of input: append heartbeat rows far beyond the last admitted time.
 
@@ -144,7 +170,7 @@ def close_input(spark: SparkSession, staging: str, delay: int = DEFAULT_DELAY) -
     last = staged_max(spark, staging)
     if last is None:
         return
-    beat = last + 4 * delay + S.LAV_WINDOW + 2 * S.MINUTE
+    beat = last + closing_lead(delay)
     row = [HEARTBEAT_TYPE, beat] + [None] * (len(S.REPORT_COLUMNS) - 2)
     hb = spark.createDataFrame([tuple(row)], S.REPORT_SCHEMA).select(
         *S.REPORT_COLUMNS, F.lit("end-of-input").alias("src_file"), F.lit(0).cast("long").alias("src_row"),

@@ -33,9 +33,14 @@ def run_feed_stream(spark: SparkSession, feed_path: str, work: str,
     return q
 
 
+def _parsed(spark: SparkSession, work: str) -> DataFrame:
+    schema = parse_feed(spark.createDataFrame([], S.FEED_SCHEMA)).schema
+    return spark.read.schema(schema).parquet(f"{work}/parsed")
+
+
 def feed_good_rows(spark: SparkSession, work: str) -> DataFrame:
-    return good_records(spark.read.parquet(f"{work}/parsed"))
+    return good_records(_parsed(spark, work))
 
 
 def feed_quarantine(spark: SparkSession, work: str) -> DataFrame:
-    return bad_lines(spark.read.parquet(f"{work}/parsed"))
+    return bad_lines(_parsed(spark, work))

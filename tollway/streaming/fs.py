@@ -31,10 +31,28 @@ def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     return path, None
 
 
-def written_in_name_order(spark: SparkSession, folder: str) -> bool:
-    """Whether each file of ``folder`` is newer than all files whose names come before its own."""
+def ensure_folder(spark: SparkSession, path: str) -> str:
+    """Create the folder ``path`` unless it exists; returns it."""
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)
-    times = [t for _, t in sorted((f.getPath().getName(), f.getModificationTime()) for f in files)]
-    return all(a < b for a, b in zip(times, times[1:]))
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
+    return path
+
+
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The data files at or below ``path`` in order of their names.
+
+    Files and folders whose names start with ``_`` or ``.`` are not data.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    root = fs.getFileStatus(p).getPath().toString()
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        name = files.next().getPath().toString()
+        if not any(part[:1] in ("_", ".") for part in name[len(root):].split("/")):
+            found.append(name)
+    return sorted(found)

@@ -14,7 +14,7 @@ operators as the batch job:
 * answers the span's balance and expenditure requests.
 
 Outputs are written per micro-batch (``<out>/<name>/batch=<id>``) and the
-account snapshot after the span to ``<out>/_accounts/batch=<id>``.  A small log
+accounts that the span changed to the account table ``<out>/_accounts``.  A small log
 entry, written last, commits the step; replaying a committed step does
 nothing, and replaying an uncommitted one rewrites the same folders from the
 same inputs.  :func:`finish` closes the last span at the end of input.
@@ -32,16 +32,20 @@ from tollway.functions.expressions import floor_div
 from tollway.operators import accounts as C
 from tollway.operators import reports as R
 from tollway.operators import tolls as T
+from tollway.plans.account_table import ACCOUNT_SCHEMA, AccountTable
 from tollway.plans.accounts_upsert import CONTEXT_SECONDS, advance_accounts
 from tollway.plans.tolling import response_times, result_lines
 from tollway.session import scratch_folder
-from tollway.streaming.admission import DEFAULT_DELAY, END_BATCH, rows_path, staged_max
+from tollway.streaming.admission import DEFAULT_DELAY, END_BATCH, previous_max, rows_path, staged_max, staged_maxes
 from tollway.streaming.fs import committed, path_exists
 
-OUTPUTS = (
-    "accident_notifications", "toll_notifications", "toll_assessments",
-    "account_balances", "daily_expenditures",
-)
+OUTPUTS = {
+    "accident_notifications": "time int, vid bigint, xway int, dir int, seg int, accident_seg int",
+    "toll_notifications": "vid bigint, time int, xway int, dir int, seg int, lane int, lav double, toll bigint",
+    "toll_assessments": "vid bigint, time int, charged_seg int, amount bigint",
+    "account_balances": "time int, vid bigint, qid bigint, result_time int, balance bigint",
+    "daily_expenditures": "time int, vid bigint, xway int, qid bigint, day int, expenditure bigint",
+}
 # Minutes past the last report covered by the final span, so that trailing
 # five-minute windows are closed too.
 TRAILING_MINUTES = S.LAV_WINDOW // S.MINUTE + 2
@@ -68,9 +72,9 @@ class HorizonStage:
                 .orderBy(F.col("batch").desc()).limit(1).collect())
         return rows[0] if rows else None
 
-    def _commit(self, spark: SparkSession, batch_id: int, prev_h, h, state_batch) -> None:
+    def _commit(self, spark: SparkSession, batch_id: int, prev_h, h, state_step) -> None:
         spark.createDataFrame(
-            [(prev_h, h, state_batch)], "prev_horizon int, horizon int, state_batch bigint"
+            [(prev_h, h, state_step)], "prev_horizon int, horizon int, state_step int"
         ).write.mode("overwrite").parquet(f"{self._log()}/batch={batch_id}")
 
     # -- history ---------------------------------------------------------
@@ -90,29 +94,33 @@ class HorizonStage:
             return False
         last = self._last_entry(spark, batch_id)
         prev_h = last["horizon"] if last is not None else None
-        state_batch = last["state_batch"] if last is not None else None
-        newest = staged_max(spark, self.staging) if final else _max_through(spark, self.staging, batch_id)
+        state_step = last["state_step"] if last is not None else 0
+        newest = staged_max(spark, self.staging) if final else previous_max(spark, self.staging, batch_id + 1)
         if newest is None:
-            self._commit(spark, batch_id, prev_h, prev_h, state_batch)
+            self._commit(spark, batch_id, prev_h, prev_h, state_step)
             return True
         if final:
             h = (newest // S.MINUTE + TRAILING_MINUTES) * S.MINUTE
         else:
             h = ((newest - self.delay) // S.MINUTE) * S.MINUTE
         if prev_h is not None and h <= prev_h:
-            self._commit(spark, batch_id, prev_h, prev_h, state_batch)
+            self._commit(spark, batch_id, prev_h, prev_h, state_step)
             return True
 
         with scratch_folder(spark, "tolling-span") as work:
-            self._advance(spark, batch_id, prev_h, h, state_batch, work)
-        self._commit(spark, batch_id, prev_h, h, batch_id)
+            self._advance(spark, batch_id, prev_h, h, state_step, work)
+        self._commit(spark, batch_id, prev_h, h, state_step + 1)
         return True
 
-    def _advance(self, spark: SparkSession, batch_id: int, prev_h: int | None, h: int, state_batch: int | None, work: str) -> None:
+    def _advance(self, spark: SparkSession, batch_id: int, prev_h: int | None, h: int, state_step: int, work: str) -> None:
         """Write the span's outputs and the accounts after it; ``work`` holds intermediate tables."""
         staged = self._span_rows(spark, batch_id, prev_h, h)
-        accounts = (spark.read.parquet(f"{self.out}/_accounts/batch={state_batch}")
-                    if state_batch is not None else None)
+        table = AccountTable(f"{self.out}/_accounts")
+        accounts = None
+        if state_step:
+            # Only vehicles with a row in the span can be charged or ask.
+            table.read(spark, state_step, staged.select("vid").distinct()).write.parquet(f"{work}/accounts")
+            accounts = spark.read.schema(ACCOUNT_SCHEMA).parquet(f"{work}/accounts")
         valid = R.valid_reports(staged)
         step = advance_accounts(valid, accounts, prev_h, h, work=work)
 
@@ -146,7 +154,7 @@ class HorizonStage:
                                  written["account_balances"], written["daily_expenditures"])
             lines.select(F.col("line").alias("value")).write.mode("overwrite").text(
                 f"{self.out}/lines/batch={batch_id}")
-        step.accounts.write.mode("overwrite").parquet(f"{self.out}/_accounts/batch={batch_id}")
+        table.write(state_step + 1, step.accounts)
 
     def _span_rows(self, spark: SparkSession, batch_id: int, prev_h: int | None, h: int) -> DataFrame:
         """Admitted rows up to this micro-batch in ``[prev_h - context, h)``, pruned by hour."""
@@ -164,11 +172,18 @@ class HorizonStage:
         """Close the last span once the input has ended (idempotent)."""
         return self.step(spark, END_BATCH, final=True)
 
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
+    def read(self, spark: SparkSession, name: str, with_batch: bool = False) -> DataFrame:
         """Everything the stage emitted under ``name``, across micro-batches."""
-        if name == "lines":
-            return spark.read.text(f"{self.out}/lines").select(F.col("value").alias("line"))
-        return spark.read.parquet(f"{self.out}/{name}").drop("batch")
+        lines = name == "lines"
+        schema = "value string" if lines else OUTPUTS[name]
+        if path_exists(spark, f"{self.out}/{name}"):
+            found = (spark.read.text(f"{self.out}/lines") if lines
+                     else spark.read.schema(f"{schema}, batch bigint").parquet(f"{self.out}/{name}"))
+        else:  # nothing was due yet
+            found = spark.createDataFrame([], f"{schema}, batch bigint")
+        if not with_batch:
+            found = found.drop("batch")
+        return found.withColumnRenamed("value", "line") if lines else found
 
     def response_times(self, spark: SparkSession) -> DataFrame:
         """How long after its record each answer came, on the clock of the records.
@@ -176,18 +191,11 @@ class HorizonStage:
         ``emit`` is the newest record time that the stream had admitted when it
         gave the answer, so it shows how far answers lag behind the traffic.
         """
-        seen = spark.read.parquet(f"{self.staging}/maxes").select("batch", "max_time")
+        seen = staged_maxes(spark, self.staging)
         last = spark.createDataFrame([(END_BATCH, None)], "batch bigint, max_time int")
         so_far = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         newest = seen.where(F.col("batch") != END_BATCH).unionByName(last).select(
             "batch", F.max("max_time").over(so_far).alias("emit"))  # a row per micro-batch
         return response_times({
-            name: spark.read.parquet(f"{self.out}/{name}").join(newest, "batch") for name in S.RESPONSE_LIMITS
+            name: self.read(spark, name, with_batch=True).join(newest, "batch") for name in S.RESPONSE_LIMITS
         })
-
-
-def _max_through(spark: SparkSession, staging: str, batch_id: int) -> int | None:
-    maxes = f"{staging}/maxes"
-    if not path_exists(spark, maxes):
-        return None
-    return spark.read.parquet(maxes).where(F.col("batch") <= batch_id).agg(F.max("max_time")).first()[0]

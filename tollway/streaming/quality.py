@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tollway import schema as S
 from tollway.functions.expressions import minute_of
 from tollway.streaming.admission import END_BATCH, rows_path
+from tollway.streaming.fs import ensure_folder
 from tollway.streaming.windows import STAGED_SCHEMA
 
 COUNTS = ["n_rows", "admitted", "late", "repeated"]
@@ -40,5 +41,5 @@ def count_batch(spark: SparkSession, staging: str, out: str, batch_id: int) -> N
 def minute_totals(spark: SparkSession, out: str) -> DataFrame:
     """Counts of all micro-batches so far: ``minute, n_rows, admitted, late, repeated``."""
     schema = "minute int, " + ", ".join(f"{c} bigint" for c in COUNTS) + ", batch bigint"
-    found = spark.read.schema(schema).parquet(f"{out}/minutes").where(F.col("batch") != END_BATCH)
+    found = spark.read.schema(schema).parquet(ensure_folder(spark, f"{out}/minutes")).where(F.col("batch") != END_BATCH)
     return found.groupBy("minute").agg(*[F.sum(c).alias(c) for c in COUNTS])

@@ -3,10 +3,10 @@
 Each run lives in one work folder (below the session's checkpoint folder for
 jobs started from :mod:`tollway.jobs`)::
 
-    <work>/staging     admitted rows, late rows, per-batch maxima
+    <work>/staging     lists of input files, admitted rows, late rows, per-batch maxima
     <work>/checkpoints one checkpoint folder per streaming query
     <work>/windowed    one output folder per windowed result
-    <work>/horizon     outputs and account snapshots of the horizon stage
+    <work>/horizon     outputs and accounts of the horizon stage
 """
 
 from __future__ import annotations
@@ -86,11 +86,22 @@ def end_of_input(spark: SparkSession, work: str, delay: int = DEFAULT_DELAY, wit
 
 def run_windowed(spark: SparkSession, work: str, name: str, delay: int = DEFAULT_DELAY) -> DataFrame:
     """Run the windowed query ``name`` over what is staged now; return its output so far."""
-    staged = W.staged_stream(spark, staging_dir(work), delay)
-    out = f"{work}/windowed/{name}"
-    q = W.write_append(W.build(name, staged), out, f"{work}/checkpoints/windowed-{name}")
-    q.awaitTermination()
-    return spark.read.parquet(out)
+    staged = W.staged_stream(spark, staging_dir(work), delay, close_all=name != "silent_vehicles")
+    return W.without_beats(_appended(W.build(name, staged), f"{work}/windowed/{name}", f"{work}/checkpoints/windowed-{name}"))
+
+
+def state_rows(spark: SparkSession, checkpoint: str) -> int:
+    """Rows that the stateful operators of a stopped query hold."""
+    operators = spark.read.format("state-metadata").load(checkpoint).select("operatorId", "stateStoreName").collect()
+    return sum(
+        spark.read.format("statestore").option("operatorId", op).option("storeName", store).load(checkpoint).count()
+        for op, store in operators)
+
+
+def _appended(rows: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Append the stream's new rows to ``out``; return all it holds."""
+    W.write_append(rows, out, checkpoint).awaitTermination()
+    return rows.sparkSession.read.schema(rows.schema).parquet(out)
 
 
 def run_accident_alerts(spark: SparkSession, work: str, delay: int = DEFAULT_DELAY) -> DataFrame:
@@ -101,10 +112,7 @@ def run_accident_alerts(spark: SparkSession, work: str, delay: int = DEFAULT_DEL
     """
     zones = spark.readStream.schema(W.ZONES_SCHEMA).parquet(f"{work}/windowed/accident_zones")
     staged = W.staged_stream(spark, staging_dir(work), delay)
-    out = f"{work}/windowed/accident_notifications"
-    q = W.write_append(W.accident_alerts(staged, zones), out, f"{work}/checkpoints/accident-alerts")
-    q.awaitTermination()
-    return spark.read.parquet(out)
+    return _appended(W.accident_alerts(staged, zones), f"{work}/windowed/accident_notifications", f"{work}/checkpoints/accident-alerts")
 
 
 def run_expenditure_answers(spark: SparkSession, work: str, history: DataFrame,
@@ -125,10 +133,7 @@ def run_expenditure_answers(spark: SparkSession, work: str, history: DataFrame,
         .select(*S.REPORT_COLUMNS)
     )
     answers = answer_expenditures(requests.select("time", "vid", "xway", "qid", "day"), totals.select(*HISTORY_KEY, "total"))
-    out = f"{work}/windowed/daily_expenditures"
-    q = W.write_append(answers, out, f"{work}/checkpoints/daily-expenditures")
-    q.awaitTermination()
-    return spark.read.parquet(out)
+    return _appended(answers, f"{work}/windowed/daily_expenditures", f"{work}/checkpoints/daily-expenditures")
 
 
 def main(argv: list[str] | None = None) -> None:

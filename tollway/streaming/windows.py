@@ -26,7 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tollway import schema as S
 from tollway.functions.expressions import congestion_toll, is_valid_report, round_lav
-from tollway.streaming.admission import DEFAULT_DELAY, HEARTBEAT_TYPE, rows_path
+from tollway.streaming.admission import DEFAULT_DELAY, HEARTBEAT_TYPE, closing_lead, rows_path
+from tollway.streaming.fs import ensure_folder
 
 ORIGIN = 1704067200  # 2024-01-01T00:00:00Z, a whole minute
 LOC = list(S.LOCATION)
@@ -35,12 +36,18 @@ STAGED_SCHEMA = "type int, time int, vid bigint, spd int, xway int, lane int, di
                 "batch bigint, hour int"
 
 
-def staged_stream(spark: SparkSession, staging: str, delay: int = DEFAULT_DELAY) -> DataFrame:
-    """Admitted rows as a watermarked stream with event time ``ts``."""
+def staged_stream(spark: SparkSession, staging: str, delay: int = DEFAULT_DELAY, close_all: bool = True) -> DataFrame:
+    """Admitted rows as a watermarked stream with event time ``ts``.
+
+    At the end of input the watermark passes every window.  Without ``close_all``
+    it stops at the newest time, so what would only end later stays open.
+    """
+    beat = F.col("type") == HEARTBEAT_TYPE
+    early = F.when(beat, closing_lead(delay) - delay - 1).otherwise(0) if not close_all else F.lit(0)
     return (
-        spark.readStream.schema(STAGED_SCHEMA).parquet(rows_path(staging))
+        spark.readStream.schema(STAGED_SCHEMA).parquet(ensure_folder(spark, rows_path(staging)))
         .select(*S.REPORT_COLUMNS)
-        .withColumn("ts", F.timestamp_seconds(F.col("time") + F.lit(ORIGIN)))
+        .withColumn("ts", F.timestamp_seconds(F.col("time") - early + F.lit(ORIGIN)))
         .withWatermark("ts", f"{delay + 1} seconds")
     )
 
@@ -165,6 +172,20 @@ def stopped_vehicles(valid: DataFrame) -> DataFrame:
     )
 
 
+def silent_vehicles(staged: DataFrame) -> DataFrame:
+    """Vehicles that send no report for two minutes after one outside the exit lane.
+
+    A session window holds reports of a vehicle that follow each other within
+    the allowed silence.  It ends, and is emitted, once no admissible report can
+    continue it; its last report is where the vehicle fell silent.
+    """
+    sessions = staged.where(_keep(is_valid_report())).groupBy(
+        F.session_window("ts", f"{S.SILENCE_SECONDS + 1} seconds"), "vid"
+    ).agg(F.max(F.struct("time", *LOC, "lane", "spd")).alias("last"))
+    return _real(sessions.select("vid", *[F.col(f"last.{c}").alias(c) for c in ("time", *LOC, "lane")])).where(
+        F.col("lane") != S.EXIT_LANE)
+
+
 def stopped_rows(stopped: DataFrame) -> DataFrame:
     return stopped.select(_end().alias("window_end"), "vid", *LOC)
 
@@ -181,9 +202,25 @@ def accident_rows(acc: DataFrame) -> DataFrame:
     return acc.select(_end().alias("window_end"), *LOC, "n_stopped")
 
 
-def accident_zones(acc: DataFrame) -> DataFrame:
-    """Each accident's own segment and the four upstream, by direction, within 0-99."""
-    return _zone_segments(acc.withColumn("window_end", _end()), ["window_end"])
+# Expressway of the rows that only tell how far the zones have come.
+BEAT_XWAY = -(1 << 31)
+
+
+def accident_zones(acc: DataFrame, valid: DataFrame) -> DataFrame:
+    """Each accident's own segment and the four upstream, by direction, within 0-99.
+
+    A row with expressway :data:`BEAT_XWAY` follows every minute with traffic,
+    once all zones found until its end are out.  Readers that join the zones need
+    it, since accidents are rare and their time would stand still between them.
+    """
+    beats = valid.groupBy(F.window("ts", f"{S.MINUTE} seconds")).agg(F.count("xway").alias("n")).where(F.col("n") > 0)
+    none = F.lit(BEAT_XWAY)
+    return _zone_segments(acc.withColumn("window_end", _end()), ["window_end"]).unionByName(
+        beats.select(_end().alias("window_end"), *[none.alias(c) for c in (*LOC, "accident_seg")]))
+
+
+def without_beats(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("xway") != BEAT_XWAY) if "xway" in rows.columns else rows
 
 
 def write_append(df: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -196,6 +233,8 @@ def write_append(df: DataFrame, output: str, checkpoint: str, available_now: boo
 
 def build(name: str, staged: DataFrame) -> DataFrame:
     """The streaming result called ``name`` over the admitted rows."""
+    if name == "silent_vehicles":
+        return silent_vehicles(staged)
     valid = valid_stream(staged)
     if name == "vehicle_counts":
         return vehicle_counts(valid)
@@ -212,12 +251,12 @@ def build(name: str, staged: DataFrame) -> DataFrame:
     if name == "accidents":
         return accident_rows(acc)
     if name == "accident_zones":
-        return accident_zones(acc)
+        return accident_zones(acc, valid)
     raise ValueError(f"unknown windowed stream {name!r}")
 
 
 WINDOWED = ("vehicle_counts", "latest_average_velocity", "congestion_tolls", "segment_tolls",
-            "stopped_vehicles", "accidents", "accident_zones")
+            "stopped_vehicles", "accidents", "accident_zones", "silent_vehicles")
 
 
 ZONES_SCHEMA = "window_end int, xway int, dir int, seg int, accident_seg int"
@@ -226,10 +265,11 @@ ZONES_SCHEMA = "window_end int, xway int, dir int, seg int, accident_seg int"
 def accident_alerts(staged: DataFrame, zones: DataFrame, zone_delay: int = S.MINUTE) -> DataFrame:
     """Alerts as a watermarked stream-stream inner join of reports and accident zones.
 
-    ``zones`` is the stream of accident zones (for example the output folder of
-    the ``accident_zones`` query read as a stream).  A zone found in minute ``m``
+    ``zones`` is the stream of accident zones, its beats included (the output
+    folder of the ``accident_zones`` query read as a stream).  A zone found in minute ``m``
     applies to reports with ``ts`` in ``[60 (m + 1), 60 (m + 2))``; the time
-    range lets Spark drop join state once both watermarks have passed it.
+    range lets Spark drop join state once both watermarks have passed it, and the
+    beats move the zones' watermark on while there are no accidents.
     Both sides are made distinct first (zones per applied minute, reports on the
     alerted fields), so every alert is emitted exactly once, as soon as both
     sides have arrived.
