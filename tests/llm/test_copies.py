@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.rows import ODD, documents, texts
 from tollway.llm import exact, simhash
-from tollway.llm.components import smallest_reachable
+from tollway.llm.components import smallest_reachable, with_least
 
 
 def plain_fingerprint(text):
@@ -77,16 +77,15 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert max(Counter(want.values()).values()) > 20
 
 
-def test_long_lists_are_compared_in_blocks(spark):
+@pytest.mark.parametrize("bits,spread", [(2, 12), (4, 30), (6, 40)])
+def test_long_lists_are_split_and_compared_in_blocks(spark, bits, spread):
     rng = np.random.default_rng(0)
-    prints = (rng.integers(0, 1 << 12, 300) | 0x5A5A << 40).astype(np.int64)
-    prints = np.unique(prints)
+    prints = np.unique(rng.integers(0, 1 << spread, 300) | -0x5A5A << 48)
     nodes = spark.createDataFrame([(int(x), i) for i, x in enumerate(prints)], "print long, node long")
-    pairs = [(i, j) for i in range(len(prints)) for j in range(i) if int(prints[i] ^ prints[j]).bit_count() <= 2]
+    pairs = [(i, j) for i in range(len(prints)) for j in range(i) if (int(prints[i]) ^ int(prints[j])).bit_count() <= bits]
     want = components(pairs, range(len(prints)))
-    found = [(r.a, r.b) for r in simhash.links(nodes, 2, block=16).collect()]
+    found = [(r.a, r.b) for r in simhash.links(nodes, bits, block=16).collect()]
     assert components(found, range(len(prints))) == want
-    assert all(int(prints[a] ^ prints[b]).bit_count() <= 64 for a, b in found)
 
 
 def test_rows_without_identifier_join_nothing(spark):
@@ -96,6 +95,12 @@ def test_rows_without_identifier_join_nothing(spark):
     assert simhash.simhash_components(docs.limit(0)).count() == 0
 
 
+def test_links_of_a_hub_are_spread(spark):
+    links = spark.createDataFrame([(1, x) for x in range(500, 20, -1)] + [(2, 9)], "u long, v long")
+    got = with_least(links, parts=8)
+    assert sorted(map(tuple, got.collect())) == [(1, x, 21) for x in range(21, 501)] + [(2, 9, 9)]
+
+
 def test_components_of_chains_and_hubs(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, x) for x in range(101, 160)] + [(7, 7), (None, 3)]
     got = {r.node: r.root for r in smallest_reachable(spark.createDataFrame(links, "a long, b long")).collect()}

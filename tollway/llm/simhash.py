@@ -19,7 +19,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollway.llm.components import smallest_reachable
@@ -120,22 +120,42 @@ def position_sets(max_bits: int, width: int) -> list[tuple[int, ...]]:
     return chosen
 
 
+def byte_at(position: Column) -> Column:
+    """The byte of `print` at a position, 0 being the lowest."""
+    return F.call_function("shiftrightunsigned", F.col("print"), position * 8).bitwiseAND(F.lit(255))
+
+
+def lists_above(index: DataFrame, block: int) -> DataFrame:
+    """Lists of the index with more than `block` fingerprints, and their `count`."""
+    return index.groupBy("list").count().where(F.col("count") > block)
+
+
 def links(nodes: DataFrame, max_bits: int, block: int = BLOCK) -> DataFrame:
     """Links (a, b) that join all nodes (print, node) at most `max_bits` bits apart.
 
     Each list of the index yields a spanning forest of its links, so a dense group gives
-    no more links than it has members.  Wider keys keep the lists short when there are
+    no more links than it has members.  Lists of over `block` fingerprints are split by one
+    more byte, and compared in blocks if that is not enough.  Wider keys keep the lists short when there are
     very many fingerprints; they cost more index rows and find the same links.
     """
     if not 0 <= max_bits <= 6:
         raise ValueError("max_bits must lie between 0 and 6")
     width = min(8 - max_bits, 3 if nodes.count() < 1 << 27 else 4)
+    chosen = position_sets(max_bits, width)
     keys = [
-        sum((F.shiftrightunsigned("print", 8 * p).bitwiseAND(F.lit(255)) * F.lit(1 << 8 * i) for i, p in enumerate(places)), F.lit(n << 8 * width))
-        for n, places in enumerate(position_sets(max_bits, width))
+        sum((byte_at(F.lit(p)) * F.lit(1 << 8 * i) for i, p in enumerate(places)), F.lit(n << 8 * width))
+        for n, places in enumerate(chosen)
     ]
     index = nodes.select(F.explode(F.array(*keys)).alias("list"), "print", "node")
-    long_lists = saved(index.groupBy("list").count().where(F.col("count") > block))
+    long_lists = saved(lists_above(index, block))
+    if width < 8 - max_bits and not long_lists.isEmpty():
+        # Pairs to be found share one more byte, so a long list splits by the bytes at its other positions.
+        others = F.array(*(F.array(*(F.lit(p) for p in range(8) if p not in places)) for places in chosen))
+        finer = F.transform(others[F.shiftright("list", 8 * width).cast("int")], lambda p: -1 - (F.col("list") * 2048 + p * 256 + byte_at(p)))
+        index = index.join(if_small(long_lists), "list", "left")
+        lists = F.when(F.col("count").isNull(), F.array("list")).otherwise(finer)
+        index = index.select(F.explode(lists).alias("list"), "print", "node")
+        long_lists = saved(lists_above(index, block))
     zero = F.lit(0).cast("long")
     if long_lists.isEmpty():
         index = index.select("list", zero.alias("low"), zero.alias("high"), "print", "node")
