@@ -7,6 +7,8 @@ checkpoints, and finally closes its open windows.
 
 import os
 import shutil
+from itertools import count
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -269,6 +271,20 @@ def test_streams_go_on_after_an_empty_file(spark, scratch, rest):
     assert RUN.horizon_stage(work).response_times(spark).count() == (36 if rest else 0) + found["final account_balances"]
 
 
+def test_answers_of_a_micro_batch_share_one_clock_reading(spark, scratch, monkeypatch):
+    readings = count(1000, 7)
+    clock = SimpleNamespace(time=lambda: next(readings))  # seven seconds from each reading to the next
+    for module in ("admission", "horizon"):
+        monkeypatch.setattr(f"tollway.streaming.{module}.time", clock)
+    source, work = f"{scratch}/source", f"{scratch}/work"
+    _write(source, "a.parquet", [report(30, 1, 50, seg=1), report(40, 2, 50, seg=1), report(400, 1, 50, seg=2)], 0)
+    _write(source, "b.parquet", [report(800, 1, 50, seg=3)], 1)
+    RUN.admit(spark, source, work, DELAY, max_files_per_trigger=1, with_horizon=True)
+    RUN.end_of_input(spark, work, DELAY, with_horizon=True)
+    got = RUN.horizon_stage(work, DELAY).response_times(spark).select("time", "emit", "wall_emit").collect()
+    assert sorted(map(tuple, got)) == [(30, 400, 7), (40, 400, 7), (400, 800, 21), (800, 800, 28)]
+
+
 def test_single_file_with_many_late_rows(spark):
     from tollway import jobs
     from tollway.streaming.admission import DEFAULT_DELAY

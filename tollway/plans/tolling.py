@@ -9,6 +9,7 @@ reports) a single time.
 from __future__ import annotations
 
 import argparse
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -207,18 +208,18 @@ def write_and_read_back(spark: SparkSession, lines: DataFrame, output_path: str)
     return read_lines(spark, output_path)
 
 
-def response_times(answers: dict[str, DataFrame]) -> DataFrame:
+def response_times(answers: dict[str, DataFrame], also: Sequence[str] = ()) -> DataFrame:
     """Check each answer's response time, ``emit`` minus ``time``, against its limit.
 
     ``answers`` holds outputs of the job by name, each with an ``emit`` column.
     Limits: 5 s for toll notifications, accident alerts and balances, 10 s for
-    daily expenditures.  Columns: ``output, time, emit, response_time, limit,
-    on_time``.
+    daily expenditures.  Columns: ``output, time, emit, response_time, limit``,
+    those named in ``also``, and ``on_time``.
     """
     checked = [
         df.select(
             F.lit(name).alias("output"), "time", "emit", (F.col("emit") - F.col("time")).alias("response_time"),
-            F.lit(S.RESPONSE_LIMITS[name]).alias("limit"),
+            F.lit(S.RESPONSE_LIMITS[name]).alias("limit"), *also,
         )
         for name, df in answers.items()
     ]

@@ -15,14 +15,15 @@ come, ``<staging>/index/<n>``, written in the order of the names.  Micro-batch
 
 Admitted rows go to ``<staging>/rows/batch=<id>``, partitioned by hour of
 event time so that later stages read only the hours they need; late rows go
-to ``<staging>/late/batch=<id>``; each micro-batch's largest time goes to
-``<staging>/maxes/batch=<id>``.  A micro-batch whose rows are already
+to ``<staging>/late/batch=<id>``; each micro-batch's largest time, and when on the
+wall clock it began, go to ``<staging>/maxes/batch=<id>``.  A micro-batch whose rows are already
 committed is skipped, so replaying it after a failure writes nothing twice.
 """
 
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,8 +56,8 @@ def previous_max(spark: SparkSession, staging: str, batch_id: int) -> int | None
 
 
 def staged_maxes(spark: SparkSession, staging: str) -> DataFrame:
-    """Largest time of each micro-batch so far: ``max_time, batch``; null for one without rows."""
-    return spark.read.schema("max_time int, batch bigint").parquet(ensure_folder(spark, f"{staging}/maxes"))
+    """Each micro-batch so far: ``max_time`` (null without rows), ``began`` (Unix seconds), ``batch``."""
+    return spark.read.schema("max_time int, began bigint, batch bigint").parquet(ensure_folder(spark, f"{staging}/maxes"))
 
 
 def admit_batch(df: DataFrame, batch_id: int, staging: str, delay: int) -> bool:
@@ -67,11 +68,11 @@ def admit_batch(df: DataFrame, batch_id: int, staging: str, delay: int) -> bool:
         return False
     if committed(spark, f"{rows_path(staging)}/batch={END_BATCH}") and not df.isEmpty():
         raise ValueError(f"the input staged in {staging} was closed; start a new work folder for more rows")
+    began = int(time.time())
     prior = previous_max(spark, staging, batch_id)
     batch_max = df.agg(F.max("time")).first()[0]
-    spark.createDataFrame([(batch_max,)], "max_time int").write.mode("overwrite").parquet(
-        f"{staging}/maxes/batch={batch_id}"
-    )
+    (spark.createDataFrame([(batch_max, began)], "max_time int, began bigint")
+     .write.mode("overwrite").parquet(f"{staging}/maxes/batch={batch_id}"))
     flagged = flag_late(df, delay, initial_max=prior)
     (flagged.where(F.col("late")).select(*STAGED_COLUMNS)
      .write.mode("overwrite").parquet(f"{staging}/late/batch={batch_id}"))

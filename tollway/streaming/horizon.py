@@ -15,13 +15,14 @@ operators as the batch job:
 
 Outputs are written per micro-batch (``<out>/<name>/batch=<id>``) and the
 accounts that the span changed to the account table ``<out>/_accounts``.  A small log
-entry, written last, commits the step; replaying a committed step does
+entry, written last, commits the step and tells when its answers were given; replaying a committed step does
 nothing, and replaying an uncommitted one rewrites the same folders from the
 same inputs.  :func:`finish` closes the last span at the end of input.
 """
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -37,7 +38,7 @@ from tollway.plans.accounts_upsert import CONTEXT_SECONDS, advance_accounts
 from tollway.plans.tolling import response_times, result_lines
 from tollway.session import scratch_folder
 from tollway.streaming.admission import DEFAULT_DELAY, END_BATCH, previous_max, rows_path, staged_max, staged_maxes
-from tollway.streaming.fs import committed, path_exists
+from tollway.streaming.fs import committed, ensure_folder, path_exists
 
 OUTPUTS = {
     "accident_notifications": "time int, vid bigint, xway int, dir int, seg int, accident_seg int",
@@ -74,7 +75,8 @@ class HorizonStage:
 
     def _commit(self, spark: SparkSession, batch_id: int, prev_h, h, state_step) -> None:
         spark.createDataFrame(
-            [(prev_h, h, state_step)], "prev_horizon int, horizon int, state_step int"
+            [(prev_h, h, state_step, int(time.time()))],
+            "prev_horizon int, horizon int, state_step int, answered bigint",
         ).write.mode("overwrite").parquet(f"{self._log()}/batch={batch_id}")
 
     # -- history ---------------------------------------------------------
@@ -186,16 +188,23 @@ class HorizonStage:
         return found.withColumnRenamed("value", "line") if lines else found
 
     def response_times(self, spark: SparkSession) -> DataFrame:
-        """How long after its record each answer came, on the clock of the records.
+        """How long after its record each answer came.
 
         ``emit`` is the newest record time that the stream had admitted when it
         gave the answer, so it shows how far answers lag behind the traffic.
+        ``wall_emit`` is the answer's time on the wall clock, in whole seconds since the
+        stream's first micro-batch began.  All answers of a micro-batch share it.  With
+        live records, whose time starts with the stream, ``wall_emit - time`` is the
+        delay that a driver sees.
         """
         seen = staged_maxes(spark, self.staging)
+        start = seen.agg(F.min("began")).first()[0]
         last = spark.createDataFrame([(END_BATCH, None)], "batch bigint, max_time int")
         so_far = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        newest = seen.where(F.col("batch") != END_BATCH).unionByName(last).select(
+        newest = seen.where(F.col("batch") != END_BATCH).select("batch", "max_time").unionByName(last).select(
             "batch", F.max("max_time").over(so_far).alias("emit"))  # a row per micro-batch
+        log = spark.read.schema("answered bigint, batch bigint").parquet(ensure_folder(spark, self._log()))
+        steps = newest.join(log.select("batch", (F.col("answered") - F.lit(start)).cast("int").alias("wall_emit")), "batch", "left")
         return response_times({
-            name: self.read(spark, name, with_batch=True).join(newest, "batch") for name in S.RESPONSE_LIMITS
-        })
+            name: self.read(spark, name, with_batch=True).join(steps, "batch") for name in S.RESPONSE_LIMITS
+        }, also=["wall_emit"])
