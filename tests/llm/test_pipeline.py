@@ -1,4 +1,5 @@
 import corpus_pipeline
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.rows import ODD, documents, texts
@@ -27,3 +28,21 @@ def test_stages_work_on_what_the_one_before_kept(spark, scratch):
     assert left["packing"] == left["source_mix"] <= left["near_dedup"]
     whole = corpus_pipeline.run(spark, scratch)
     assert whole.agg(F.sum("length")).first()[0] == docs.agg(F.sum("length")).first()[0]
+
+
+@pytest.mark.parametrize("contents", [[], [*texts(12), *ODD, None, "one"]])
+def test_odd_rows_and_columns_pass_all_stages(spark, scratch, contents):
+    names = "kept copies digest text_sha256 fingerprint component_id size target takes source_size plan_block row take shard id toxic".split()
+    docs = documents(spark, contents).withColumns({x: F.lit("own") for x in names})
+    docs = docs.union(docs.where("doc_id < 3"))
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, scratch)
+        assert found.columns == docs.columns
+        found.write.parquet(f"{scratch}/{name}")
+        docs = spark.read.parquet(f"{scratch}/{name}")
+        assert docs.where("kept <> 'own' OR row <> 'own' OR score <> 0.5").count() == 0
+    pieces = corpus_pipeline.pack_sequences(spark, docs, scratch)
+    assert {r.doc_id for r in pieces.collect()} == {r.doc_id for r in docs.collect()}
+    assert docs.isEmpty() == (not contents)
