@@ -295,3 +295,33 @@ def test_single_file_with_many_late_rows(spark):
     assert job.valid.count() < reports.count() / 2  # most stored rows of this table are late
     assert bag(jobs.stream_vehicle_counts(spark, folder).collect()) == bag(G.vehicle_counts(job.valid).collect())
     assert bag(jobs.stream_account_balances(spark, folder).collect()) == bag(job.balances.collect())
+
+
+# Results that are computed from the admitted rows, without an entry in a state store for each report.
+WITHOUT_STATE = ["accident_alerts"]
+
+
+@pytest.mark.parametrize("name", WITHOUT_STATE)
+def test_interrupted_spans_are_done_again(spark, scratch, name):
+    source, work = f"{scratch}/source", f"{scratch}/work"
+    crash = [report(t, vid, 0, seg=7) for t in range(0, 600, 30) for vid in (1, 2)]
+    rows = sorted(crash + [report(t, 3, 50, seg=6) for t in range(0, 1200, 20)], key=lambda r: r[1])
+    _write(source, "a.parquet", rows[:60], 0)
+    _write(source, "b.parquet", rows[60:], 1)
+    result = lambda: RUN.run_windowed(spark, work, name, DELAY)
+    RUN.admit(spark, source, work, DELAY, max_files_per_trigger=1, each_batch=result)
+    out = f"{work}/windowed/{name}"
+    last = max(int(step.split("=")[1]) for step in os.listdir(f"{out}/_steps") if step.startswith("batch="))
+    before = bag(result().drop("batch").collect())
+    shutil.move(f"{out}/_steps/batch={last}", f"{scratch}/lost")  # as if the step had stopped before its commit
+    assert bag(result().drop("batch").collect()) == before
+    RUN.end_of_input(spark, work, DELAY)
+    job = Tolling(spark.read.schema(S.REPORT_SCHEMA).parquet(source))
+    expected = {
+        "vehicle_counts": lambda: G.vehicle_counts(job.valid), "latest_average_velocity": lambda: G.latest_average_velocity(job.valid),
+        "congestion_tolls": lambda: job.congestion, "segment_tolls": lambda: job.segment_tolls, "accidents": lambda: job.accidents,
+        "accident_zones": lambda: job.zones, "accident_alerts": lambda: job.alerts,
+    }[name]()
+    got = result().drop("batch")
+    assert bag(got.collect()) == bag(expected.collect()) and got.count() > 0
+    assert not os.path.exists(f"{work}/checkpoints/windowed-{name}/state")
