@@ -298,7 +298,7 @@ def test_single_file_with_many_late_rows(spark):
 
 
 # Results that are computed from the admitted rows, without an entry in a state store for each report.
-WITHOUT_STATE = ["accident_alerts"]
+WITHOUT_STATE = ["accident_alerts", "congestion_tolls", "latest_average_velocity", "segment_tolls", "vehicle_counts", "accidents", "accident_zones"]
 
 
 @pytest.mark.parametrize("name", WITHOUT_STATE)
