@@ -2,9 +2,10 @@
 
 import pytest
 
-from tests.helpers import report, reports_df
+from tests.helpers import bag, report, reports_df
 from tollway.operators import segments as G
 from tollway.operators.reports import valid_reports
+from tollway.plans.tolling import Tolling
 
 
 def plan(df):
@@ -16,3 +17,14 @@ def test_vehicles_are_summed_before_windows_fan_out(spark, result):
     lines = plan(result(valid_reports(reports_df(spark, [report(0, 1, 50)])))).splitlines()
     fanned = [line for line in lines if "Generate " in line]
     assert fanned and not any("vid#" in line for line in fanned)
+
+
+def test_one_shuffle_removes_repeats_and_orders_the_reports_of_vehicles(spark):
+    job = Tolling(reports_df(spark, [report(0, 1, 50)]))
+    assert plan(job.followed).count("Exchange ") == 1
+
+
+def test_groups_of_vehicles_do_not_change_statistics(spark):
+    rows = [report(30 * i + vid % 7, vid, vid + i % 9, seg=i // 5) for i in range(20) for vid in range(25)]
+    valid = valid_reports(reports_df(spark, rows))
+    assert bag(G.congestion_tolls(valid, groups=3).collect()) == bag(G.congestion_tolls(valid).collect())

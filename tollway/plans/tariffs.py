@@ -7,7 +7,6 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollway import schema as S
 from tollway.operators import tolls as T
 from tollway.plans.tolling import Tolling
 
@@ -28,8 +27,7 @@ def tariff_scenarios(reports: DataFrame, work: str | None = None) -> DataFrame:
     slow = sum((F.when(F.col("lav") < limit, 1).otherwise(0) for limit in MAX_SPEEDS), F.lit(0))
     states = len(MAX_SPEEDS) + 1
     state = job.congestion.withColumn("toll", F.col("nov") * states + slow)
-    notifying = T.notification_rows(job.valid.select(*S.POSITION_COLUMNS))
-    quotes = T.toll_quotes(notifying, T.segment_tolls(state, job.zones))
+    quotes = T.toll_quotes(T.notifying(job.followed), T.segment_tolls(state, job.zones))
     charges = T.charge_rows(job.stage_table(quotes, "notified_states"))
     vehicles, below = F.floor(F.col("amount") / states), F.col("amount") % states
     tariffs = list(product(MIN_VEHICLES, enumerate(MAX_SPEEDS)))
