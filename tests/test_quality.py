@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data
 from tollway import jobs
-from tollway.operators.quality import approx_distinct_vehicles, flag_late, report_quality
+from tollway.operators.quality import approx_distinct_vehicles, flag_late, late_rows, report_quality
 from tollway.operators.reports import valid_reports
 from tollway.sources.tables import read_car_reports
 
@@ -59,6 +59,25 @@ def test_late_scan_is_independent_of_chunk_size(spark):
     assert small == whole and len(small) > 0
 
 
+def test_late_rows_are_found_inside_and_across_chunks(spark):
+    times = [0, 50, 400, 90, 101, None, 99, 900, 599, 600, 601, 350, 1000, 699, 700, 20]
+    rows = [("a" if i < 9 else "b", i if i < 9 else i - 9, t) for i, t in enumerate(times)]
+    df = spark.createDataFrame(rows, "src_file string, src_row long, time int")
+    for first in (None, 450):
+        expected = {(f, r) for i, (f, r, t) in enumerate(rows) if t is not None and t < max(
+            [x for x in times[:i] if x is not None] + [first or 0]) - 300}
+        for size in (2, 4, 100):
+            got = flag_late(df, 300, initial_max=first, chunk_rows=size)
+            assert got.count() == len(rows) and {(r.src_file, r.src_row) for r in got.where("late").collect()} == expected
+
+
+def test_rows_are_judged_where_they_are_read(spark):
+    rows = late_rows(read_car_reports(spark, os.path.join(data("odd"), "car_reports.parquet")), 300)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    settled = plan.split("Union")[1].split("BroadcastExchange")[0]
+    assert "FileScan" in settled and "Exchange" not in settled and "Sort" not in settled
+
+
 def test_approx_distinct_vehicles_within_bound(spark):
     path = data("sf0.01")
     got = {(r["xway"], r["hour"]): r["approx_vehicles"] for r in jobs.approx_distinct_vehicles(spark, path).collect()}
