@@ -3,6 +3,7 @@
 import pytest
 
 from tests.helpers import bag, report, reports_df
+from tollway.operators import reports as R
 from tollway.operators import segments as G
 from tollway.operators.reports import valid_reports
 from tollway.plans.tolling import Tolling
@@ -28,3 +29,14 @@ def test_groups_of_vehicles_do_not_change_statistics(spark):
     rows = [report(30 * i + vid % 7, vid, vid + i % 9, seg=i // 5) for i in range(20) for vid in range(25)]
     valid = valid_reports(reports_df(spark, rows))
     assert bag(G.congestion_tolls(valid, groups=3).collect()) == bag(G.congestion_tolls(valid).collect())
+
+
+def test_a_task_holds_a_bounded_number_of_reports(spark, monkeypatch):
+    monkeypatch.setattr(R, "TASK_REPORTS", 10)
+    reports = reports_df(spark, [report(30 * i, vid, 50) for i in range(10) for vid in range(9)])
+    tasks = R.shuffle_tasks(reports)
+    job = Tolling(reports, tasks=tasks)
+    assert tasks == 9 and job.valid.rdd.getNumPartitions() == job.followed.rdd.getNumPartitions() == 9
+    # The statistics use the reports as they are dealt out.
+    assert plan(G.latest_average_velocity(job.valid, tasks)).count("Exchange ") == 2
+    assert bag(job.congestion.collect()) == bag(Tolling(reports).congestion.collect())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollway.operators.quality import drop_late_rows
+from tollway.operators.reports import shuffle_tasks
 from tollway.plans.tolling import Tolling
 
 #: Days that the toll history keeps; day 1 is yesterday.
@@ -20,8 +21,9 @@ def account_settlement(reports: DataFrame, work: str, delay: int = 1800) -> Data
     ``reports`` is a stored Parquet table, since lateness follows its order.
     Columns: ``vid, charged, owed, correction``.
     """
-    everything = Tolling(reports, work=f"{work}/all")
-    on_time = Tolling(drop_late_rows(reports, delay), work=f"{work}/on-time")
+    tasks = shuffle_tasks(reports)
+    everything = Tolling(reports, work=f"{work}/all", tasks=tasks)
+    on_time = Tolling(drop_late_rows(reports, delay), work=f"{work}/on-time", tasks=tasks)
     sums = [job.charges.groupBy("vid").agg(F.sum("amount").alias(name)) for job, name in ((on_time, "charged"), (everything, "owed"))]
     both = everything.valid.select("vid").distinct().join(sums[0], "vid", "left").join(sums[1], "vid", "left")
     charged, owed = (F.coalesce(x, F.lit(0)).cast("long") for x in ("charged", "owed"))

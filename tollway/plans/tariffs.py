@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollway.operators import tolls as T
+from tollway.operators.reports import shuffle_tasks
 from tollway.plans.tolling import Tolling
 
 #: Vehicles above which a segment is congested, and average speeds below which it is.
@@ -23,7 +24,7 @@ def tariff_scenarios(reports: DataFrame, work: str | None = None) -> DataFrame:
     toll each segment carries its number of vehicles and how many of the speed
     limits it stays below, and every charge is priced from these.
     """
-    job = Tolling(reports, work=work)
+    job = Tolling(reports, work=work, tasks=shuffle_tasks(reports))
     slow = sum((F.when(F.col("lav") < limit, 1).otherwise(0) for limit in MAX_SPEEDS), F.lit(0))
     states = len(MAX_SPEEDS) + 1
     state = job.congestion.withColumn("toll", F.col("nov") * states + slow)
