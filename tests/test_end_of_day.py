@@ -46,6 +46,15 @@ def test_settlement_counts_late_reports(spark, scratch):
     assert bag(got) == bag([(v, sums[0].get(v, 0), sums[1].get(v, 0), sums[1].get(v, 0) - sums[0].get(v, 0)) for v in vids])
 
 
+def test_hours_are_merged_without_a_shuffle_of_all_reports(spark, scratch):
+    """Repeated reports are staged as they are, and count once in the accounts."""
+    rows = [report(10, 1, 50, seg=1), report(40, 1, 50, seg=2), report(3700, 1, 50, seg=3), report(3700, 2, 50)]
+    once = upsert_all_hours(spark, reports_df(spark, rows), f"{scratch}/once").collect()
+    twice = upsert_all_hours(spark, reports_df(spark, rows + rows), f"{scratch}/twice").collect()
+    assert bag(once) == bag(twice) and len(once) == 2
+    assert spark.read.parquet(f"{scratch}/twice/_valid").count() == 8
+
+
 def test_feed_job_leaves_only_its_results(spark, scratch):
     ride = [f"0,{t},1,50,0,1,0,{seg},-1,-1,-1,-1,-1,-1,-1" for t, seg in ((10, 3), (40, 4))]
     # Made-up feed lines, one of them unreadable.
