@@ -46,6 +46,17 @@ def test_settlement_counts_late_reports(spark, scratch):
     assert bag(got) == bag([(v, sums[0].get(v, 0), sums[1].get(v, 0), sums[1].get(v, 0) - sums[0].get(v, 0)) for v in vids])
 
 
+def test_settlement_shuffles_all_reports_once(spark, scratch):
+    """A report is on time if one of its copies is, and both runs start from the same written reports."""
+    rows = [report(10, 1, 50, seg=1), report(40, 1, 50, seg=2), report(900, 2, 50), report(40, 1, 50, seg=2), report(70, 1, 50, seg=3)]
+    reports_df(spark, rows).coalesce(1).write.parquet(f"{scratch}/reports")
+    got = E.account_settlement(read_car_reports(spark, f"{scratch}/reports"), f"{scratch}/work", delay=60).collect()
+    assert bag(got) == bag([(1, 0, 0, 0), (2, 0, 0, 0)])
+    written = spark.read.parquet(f"{scratch}/work/valid_reports").groupBy("run").count().collect()
+    assert bag(written) == bag([(0, 4), (1, 3)])
+    assert not os.path.exists(f"{scratch}/work/on-time/valid_reports")
+
+
 def test_hours_are_merged_without_a_shuffle_of_all_reports(spark, scratch):
     """Repeated reports are staged as they are, and count once in the accounts."""
     rows = [report(10, 1, 50, seg=1), report(40, 1, 50, seg=2), report(3700, 1, 50, seg=3), report(3700, 2, 50)]

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollway.operators.quality import drop_late_rows
-from tollway.operators.reports import shuffle_tasks
+from tollway import schema as S
+from tollway.operators import tolls as T
+from tollway.operators.quality import late_rows
+from tollway.operators.reports import distinct_positions, shuffle_tasks
 from tollway.plans.tolling import Tolling
 
 #: Days that the toll history keeps; day 1 is yesterday.
@@ -22,14 +24,28 @@ def account_settlement(reports: DataFrame, work: str, delay: int = 1800) -> Data
     Columns: ``vid, charged, owed, correction``.
     """
     tasks = shuffle_tasks(reports)
-    everything = Tolling(reports, work=f"{work}/all", tasks=tasks)
-    on_time = Tolling(drop_late_rows(reports, delay), work=f"{work}/on-time", tasks=tasks)
+    everything, on_time = (Tolling(reports, work=f"{work}/{run}", tasks=tasks) for run in ("all", "on-time"))
+    everything.followed, on_time.followed = _followed_twice(reports, delay, f"{work}/valid_reports", tasks)
     sums = [job.charges.groupBy("vid").agg(F.sum("amount").alias(name)) for job, name in ((on_time, "charged"), (everything, "owed"))]
     both = everything.valid.select("vid").distinct().join(sums[0], "vid", "left").join(sums[1], "vid", "left")
     charged, owed = (F.coalesce(x, F.lit(0)).cast("long") for x in ("charged", "owed"))
     return both.select("vid", charged.alias("charged"), owed.alias("owed"), (owed - charged).alias("correction"))
 
 
+def _followed_twice(reports: DataFrame, delay: int, path: str, tasks: int) -> list[DataFrame]:
+    """Valid reports as of :attr:`Tolling.followed`: all of them, and those on time.
+
+    Both come out of one shuffle and are written to ``path``.  A repeated report is on
+    time if any of its copies is.
+    """
+    flagged = late_rows(reports, delay).select(*S.REPORT_COLUMNS, (~F.col("late")).alias("on_time"))
+    valid = distinct_positions(T.bucketed(flagged), ("vid", T.BUCKET), tasks, flag="on_time")
+    runs = [T.follow_in_buckets(rows, ["seg"]).withColumn("run", F.lit(run)) for run, rows in enumerate((valid, valid.where("on_time")))]
+    both = runs[0].unionByName(runs[1])
+    both.write.mode("overwrite").partitionBy("run").parquet(path)
+    return [reports.sparkSession.read.parquet(f"{path}/run={run}").drop("on_time") for run in range(2)]
+
+
 def rolled_over(history: DataFrame, charges: DataFrame) -> DataFrame:
     """The toll history of the next day: the run's charges as yesterday's, all else a day older.
 

@@ -29,7 +29,7 @@ def tariff_scenarios(reports: DataFrame, work: str | None = None) -> DataFrame:
     states = len(MAX_SPEEDS) + 1
     state = job.congestion.withColumn("toll", F.col("nov") * states + slow)
     quotes = T.toll_quotes(T.notifying(job.followed), T.segment_tolls(state, job.zones))
-    charges = T.charge_rows(job.stage_table(quotes, "notified_states"))
+    charges = T.charge_rows(T.dealt_by_vehicle(job.stage_table(quotes, "notified_states")))
     vehicles, below = F.floor(F.col("amount") / states), F.col("amount") % states
     tariffs = list(product(MIN_VEHICLES, enumerate(MAX_SPEEDS)))
     priced, summed = [], []
